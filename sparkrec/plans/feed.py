@@ -54,3 +54,52 @@ def merge_play_counts_into_train(spark: SparkSession, base: str, out: str | None
     old_counts(t.train()).select("user_id", "count", "track_id").write.mode("errorifexists").parquet(f"{root}/v0")
     merged, _ = merge_plays(spark, f"{root}/v0", None, t.plays(), f"{root}/v1", f"{root}/ledger-v1")
     return merged
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+CLEAN_EVENTS_SQL = """
+SELECT * FROM play_log
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND track_id IS NOT NULL AND played_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH e AS (SELECT *, (epoch_us(ingested_at) - epoch_us(played_at)) / 1e6 AS delay FROM ({CLEAN_EVENTS_SQL}) c)
+SELECT CAST(timezone('UTC', played_at) AS DATE) AS play_date, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE delay > 7200) AS late_2h, COUNT(*) FILTER (WHERE delay > 86400) AS late_1d,
+       CAST(max(delay) AS DOUBLE) AS max_delay_seconds
+FROM e GROUP BY 1
+"""
+
+DUPLICATE_PLAY_EVENTS_SQL = """
+WITH d AS (SELECT event_id, COUNT(*) AS kinds FROM (SELECT DISTINCT * FROM play_log WHERE event_id IS NOT NULL)
+           GROUP BY event_id)
+SELECT p.event_id, COUNT(*) AS arrivals, max(d.kinds) = 1 AS identical,
+       min(p.ingested_at) AS first_ingested_at, max(p.ingested_at) AS last_ingested_at
+FROM play_log p JOIN d USING (event_id) GROUP BY p.event_id HAVING COUNT(*) > 1
+"""
+
+MERGE_PLAY_COUNTS_INTO_TRAIN_SQL = f"""
+WITH old AS (SELECT user_id, track_id, max("count") AS c FROM listens_train
+             WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND "count" IS NOT NULL GROUP BY ALL),
+new AS (SELECT user_id, track_id, COUNT(*) AS p FROM ({CLEAN_EVENTS_SQL}) e GROUP BY ALL)
+SELECT user_id, CAST(COALESCE(c, 0) + COALESCE(p, 0) AS BIGINT) AS "count", track_id
+FROM old FULL OUTER JOIN new USING (user_id, track_id)
+"""
+
+STREAM_INGEST_PLAYS_SQL = CLEAN_EVENTS_SQL
+
+STREAM_PLAY_COUNTS_SQL = f"""
+SELECT user_id, track_id, COUNT(*) AS plays, CAST(SUM(ms_played) AS BIGINT) AS ms_played,
+       max(played_at) AS last_played_at
+FROM ({CLEAN_EVENTS_SQL}) e GROUP BY user_id, track_id
+"""
+
+STREAM_HOURLY_TRACK_PLAYS_SQL = f"""
+SELECT track_id, time_bucket(INTERVAL 1 HOUR, played_at) AS window_start, COUNT(*) AS plays,
+       COUNT(DISTINCT user_id) AS listeners
+FROM ({CLEAN_EVENTS_SQL}) e
+WHERE epoch_us(ingested_at) - epoch_us(played_at) <= 7200000000
+GROUP BY ALL
+"""

@@ -211,3 +211,144 @@ def count_variants(spark: SparkSession, base: str, variants: tuple[str, ...] = (
     (exploded.repartition(n_files, "user_id")
              .write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("variant").parquet(out))
     return spark.read.parquet(out).select("variant", "user_id", "track_id", "count")
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# Each statement says what the job of the same name returns; the tests compare them.
+
+ALL_SPLITS_SQL = """
+SELECT 'train' AS split, user_id, CAST("count" AS BIGINT) AS "count", track_id FROM listens_train
+UNION ALL SELECT 'validation', user_id, CAST("count" AS BIGINT), track_id FROM listens_validation
+UNION ALL SELECT 'test', user_id, CAST("count" AS BIGINT), track_id FROM listens_test
+"""
+
+SCAN_INTERACTIONS_SQL = ALL_SPLITS_SQL
+
+VALIDATE_INTERACTIONS_SQL = f"""
+SELECT split, user_id, "count", track_id,
+       CASE WHEN user_id IS NULL THEN 'null_user' WHEN track_id IS NULL THEN 'null_track'
+            WHEN "count" IS NULL THEN 'null_count' ELSE 'negative_count' END AS reason
+FROM ({ALL_SPLITS_SQL}) a
+WHERE user_id IS NULL OR track_id IS NULL OR "count" IS NULL OR "count" < 0
+"""
+
+INTERACTION_PROFILE_SQL = f"""
+WITH a AS ({ALL_SPLITS_SQL}),
+d AS (SELECT split, user_id, "count", track_id, COUNT(*) AS n FROM a GROUP BY ALL),
+p AS (SELECT split, COUNT(*) AS repeated_pairs
+      FROM (SELECT split, user_id, track_id FROM d WHERE user_id IS NOT NULL AND track_id IS NOT NULL
+            GROUP BY ALL HAVING COUNT(*) > 1) GROUP BY split),
+r AS (SELECT split, COUNT(*) AS distinct_rows FROM d GROUP BY split)
+SELECT a.split, CAST(COUNT(*) AS BIGINT) AS "rows",
+       CAST(COUNT(DISTINCT a.user_id) AS BIGINT) AS users, CAST(COUNT(DISTINCT a.track_id) AS BIGINT) AS tracks,
+       CAST(SUM(CASE WHEN a.user_id IS NULL OR a."count" IS NULL OR a.track_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_rows,
+       CAST(SUM(CASE WHEN a."count" = 0 THEN 1 ELSE 0 END) AS BIGINT) AS zero_counts,
+       CAST(SUM(CASE WHEN a."count" < 0 THEN 1 ELSE 0 END) AS BIGINT) AS negative_counts,
+       CAST(COUNT(*) - MAX(r.distinct_rows) AS BIGINT) AS repeated_rows,
+       CAST(COALESCE(MAX(p.repeated_pairs), 0) AS BIGINT) AS repeated_pairs,
+       CAST(SUM(a."count") AS BIGINT) AS count_sum
+FROM a JOIN r USING (split) LEFT JOIN p USING (split)
+GROUP BY a.split
+"""
+
+PARQUET_ROUNDTRIP_SQL = 'SELECT user_id, CAST("count" AS BIGINT) AS "count", track_id FROM listens_train'
+
+CLUSTERED_WRITE_SQL = """
+SELECT user_id, COUNT(*) AS "rows", CAST(1 AS INTEGER) AS files FROM listens_train GROUP BY user_id
+"""
+
+HOLDOUT_USERS_IN_TRAIN_SQL = """
+WITH tr AS (SELECT DISTINCT user_id FROM listens_train WHERE user_id IS NOT NULL),
+v AS (SELECT DISTINCT user_id FROM listens_validation WHERE user_id IS NOT NULL),
+t AS (SELECT DISTINCT user_id FROM listens_test WHERE user_id IS NOT NULL)
+SELECT user_id, 'validation' AS split, 'no_train_history' AS issue FROM v WHERE user_id NOT IN (SELECT user_id FROM tr)
+UNION ALL SELECT user_id, 'test', 'no_train_history' FROM t WHERE user_id NOT IN (SELECT user_id FROM tr)
+UNION ALL SELECT user_id, 'both', 'in_both' FROM v WHERE user_id IN (SELECT user_id FROM t)
+"""
+
+UNKNOWN_TRACK_IDS_SQL = """
+WITH used AS (
+  SELECT 'listens_train' AS source, track_id FROM listens_train
+  UNION ALL SELECT 'listens_validation', track_id FROM listens_validation
+  UNION ALL SELECT 'listens_test', track_id FROM listens_test
+  UNION ALL SELECT 'play_log', track_id FROM play_log
+  UNION ALL SELECT 'track_vectors', track_id FROM track_vectors)
+SELECT source, track_id, COUNT(*) AS "rows" FROM used
+WHERE track_id IS NOT NULL AND track_id NOT IN (SELECT track_id FROM track_catalog)
+GROUP BY source, track_id
+"""
+
+DECODE_IDS_SQL = """
+SELECT user_id, CAST("count" AS BIGINT) AS "count", track_id FROM listens_validation
+WHERE user_id IN (SELECT user_id FROM listens_train WHERE user_id IS NOT NULL)
+  AND track_id IN (SELECT track_id FROM listens_train WHERE track_id IS NOT NULL)
+"""
+
+USER_DICTIONARY_SQL = """
+SELECT user_id, CAST(row_number() OVER (ORDER BY freq DESC, user_id) - 1 AS INTEGER) AS idx, freq
+FROM (SELECT user_id, COUNT(*) AS freq FROM listens_train WHERE user_id IS NOT NULL GROUP BY user_id)
+"""
+
+ITEM_DICTIONARY_SQL = """
+SELECT track_id, CAST(row_number() OVER (ORDER BY freq DESC, track_id) - 1 AS INTEGER) AS idx, freq
+FROM (SELECT track_id, COUNT(*) AS freq FROM listens_train WHERE track_id IS NOT NULL GROUP BY track_id)
+"""
+
+ENCODED_SPLITS_SQL = f"""
+WITH u AS ({USER_DICTIONARY_SQL}), i AS ({ITEM_DICTIONARY_SQL}), a AS ({ALL_SPLITS_SQL})
+SELECT a.split, u.idx AS user_idx, i.idx AS item_idx, a."count" FROM a JOIN u USING (user_id) JOIN i USING (track_id)
+"""
+
+ENCODE_SPLITS_SQL = ENCODED_SPLITS_SQL
+
+ENCODE_SKIP_UNKNOWN_SQL = f"""
+SELECT user_idx, item_idx, "count" FROM ({ENCODED_SPLITS_SQL}) e WHERE split = 'validation'
+"""
+
+SPLIT_SIZES_SQL = f"""
+WITH e AS ({ENCODED_SPLITS_SQL}),
+r AS (SELECT split, COUNT(*) AS raw_rows FROM ({ALL_SPLITS_SQL}) a GROUP BY split),
+x AS (SELECT split, COUNT(*) AS encoded_rows, COUNT(DISTINCT user_idx) AS users, COUNT(DISTINCT item_idx) AS tracks
+      FROM e GROUP BY split)
+SELECT r.split, CAST(r.raw_rows AS BIGINT) AS raw_rows, CAST(COALESCE(x.encoded_rows, 0) AS BIGINT) AS encoded_rows,
+       CAST(r.raw_rows - COALESCE(x.encoded_rows, 0) AS BIGINT) AS skipped_rows,
+       CAST(COALESCE(x.users, 0) AS BIGINT) AS users, CAST(COALESCE(x.tracks, 0) AS BIGINT) AS tracks
+FROM r LEFT JOIN x USING (split)
+"""
+
+KEEP_HOLDOUT_USERS_SQL = """
+SELECT user_id, CAST("count" AS BIGINT) AS "count", track_id FROM listens_train
+WHERE user_id IN (SELECT user_id FROM listens_validation WHERE user_id IS NOT NULL
+                  UNION SELECT user_id FROM listens_test WHERE user_id IS NOT NULL)
+"""
+
+DEDUP_INTERACTIONS_SQL = 'SELECT DISTINCT user_id, CAST("count" AS BIGINT) AS "count", track_id FROM listens_train'
+
+COUNTS_DROP1_SQL = """
+SELECT user_id, track_id, CAST(CASE WHEN "count" = 1 THEN 0 ELSE "count" END AS BIGINT) AS "count" FROM listens_train
+"""
+
+COUNTS_DROP2_SQL = """
+SELECT user_id, track_id, CAST(CASE WHEN "count" <= 2 THEN 0 ELSE "count" END AS BIGINT) AS "count" FROM listens_train
+"""
+
+COUNTS_DROP3_SQL = """
+SELECT user_id, track_id, CAST(CASE WHEN "count" <= 3 THEN 0 ELSE "count" END AS BIGINT) AS "count" FROM listens_train
+"""
+
+COUNTS_LOG2_SQL = """
+SELECT user_id, track_id, CASE WHEN "count" > 0 THEN log2("count") END AS "count" FROM listens_train
+"""
+
+COUNTS_LOG2_INT_SQL = """
+SELECT user_id, track_id, CASE WHEN "count" > 0 THEN CAST(floor(log2("count")) AS INTEGER) END AS "count"
+FROM listens_train
+"""
+
+COUNT_VARIANTS_SQL = """
+SELECT 'drop1' AS variant, user_id, track_id, CAST(CASE WHEN "count" = 1 THEN 0 ELSE "count" END AS DOUBLE) AS "count"
+FROM listens_train
+UNION ALL SELECT 'drop2', user_id, track_id, CAST(CASE WHEN "count" <= 2 THEN 0 ELSE "count" END AS DOUBLE) FROM listens_train
+UNION ALL SELECT 'drop3', user_id, track_id, CAST(CASE WHEN "count" <= 3 THEN 0 ELSE "count" END AS DOUBLE) FROM listens_train
+UNION ALL SELECT 'log2', user_id, track_id, CASE WHEN "count" > 0 THEN log2("count") END FROM listens_train
+"""

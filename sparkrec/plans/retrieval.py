@@ -214,3 +214,110 @@ def popularity_baseline_map(spark: SparkSession, base: str, k: int = TOP_K) -> D
     relevant = metrics.relevant_pairs(t.validation())
     hits = relevant.join(F.broadcast(top), "track_id").select("user_id", "pos")
     return metrics.mean_average_precision(metrics.average_precision_from_hits(hits, relevant))
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# Each statement says what the job of the same name returns; the tests compare them.
+
+def _as_double(col: str) -> str:
+    return f"list_transform({col}, lambda x: CAST(x AS DOUBLE))"
+
+
+def top_k_sql(held_out: str, k: int) -> str:
+    """Exact top ``k`` by dot product in double, ties by track_id, for listeners of ``held_out``."""
+    return f"""
+WITH q AS (SELECT DISTINCT user_id FROM {held_out} WHERE user_id IS NOT NULL),
+s AS (SELECT q.user_id, t.track_id,
+             list_dot_product({_as_double('u.features')}, {_as_double('t.features')}) AS score
+      FROM q JOIN user_vectors u USING (user_id) CROSS JOIN track_vectors t)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id) AS INTEGER) AS pos,
+       track_id, score
+FROM s QUALIFY pos <= {int(k)}
+"""
+
+
+RECOMMEND_TOP_K_SQL = top_k_sql("listens_validation", 500)
+EXACT_TOP_K_SQL = top_k_sql("listens_test", 500)
+
+QUERY_VECTORS_SQL = """
+SELECT q.user_id, v.features
+FROM (SELECT DISTINCT user_id FROM listens_test WHERE user_id IS NOT NULL) q LEFT JOIN user_vectors v USING (user_id)
+"""
+
+_SQUARES = "list_sum(list_transform(features, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))"
+
+ITEM_NORMS_SQL = f"""
+SELECT track_id, sqrt({_SQUARES}) AS norm, max(sqrt({_SQUARES})) OVER () AS max_norm FROM track_vectors
+"""
+
+AUGMENT_ITEMS_SQL = f"""
+WITH n AS (SELECT track_id, {_as_double('features')} AS f, {_SQUARES} AS sq FROM track_vectors),
+m AS (SELECT max(sqrt(sq)) AS mx FROM n)
+SELECT track_id, list_append(f, sqrt(greatest(mx * mx - sq, 0.0))) AS features FROM n CROSS JOIN m
+"""
+
+AUGMENT_QUERIES_SQL = f"""
+SELECT user_id, list_append({_as_double('features')}, CAST(0.0 AS DOUBLE)) AS features FROM user_vectors
+"""
+
+RANKED_LISTS_SQL = f"""
+SELECT user_id, list(track_id ORDER BY pos) AS tracks FROM ({RECOMMEND_TOP_K_SQL}) GROUP BY user_id
+"""
+
+EVAL_USERS_SQL = "SELECT DISTINCT user_id FROM listens_validation WHERE user_id IS NOT NULL"
+
+TRUTH_LISTS_SQL = """
+SELECT user_id, list_sort(list(DISTINCT track_id)) AS tracks FROM listens_validation
+WHERE user_id IS NOT NULL AND track_id IS NOT NULL GROUP BY user_id
+"""
+
+PREDICTION_LABEL_PAIRS_SQL = f"""
+SELECT t.user_id, COALESCE(r.tracks, CAST([] AS VARCHAR[])) AS predicted, t.tracks AS truth
+FROM ({TRUTH_LISTS_SQL}) t LEFT JOIN ({RANKED_LISTS_SQL}) r USING (user_id)
+"""
+
+
+def average_precision_sql(ranked: str, relevant: str) -> str:
+    """``user_id, ap`` for every user of ``relevant`` (distinct pairs) given ``ranked`` rows."""
+    return f"""
+WITH rel AS ({relevant}), ranked AS ({ranked}),
+hits AS (SELECT user_id, pos, row_number() OVER (PARTITION BY user_id ORDER BY pos) AS n
+         FROM ranked JOIN rel USING (user_id, track_id))
+SELECT r.user_id, COALESCE(h.total, 0.0) / r.relevant AS ap
+FROM (SELECT user_id, COUNT(*) AS relevant FROM rel GROUP BY user_id) r
+LEFT JOIN (SELECT user_id, SUM(CAST(n AS DOUBLE) / pos) AS total FROM hits GROUP BY user_id) h USING (user_id)
+"""
+
+
+def mean_sql(ap: str) -> str:
+    return f"SELECT COALESCE(avg(ap), 0.0) AS map, CAST(COUNT(*) AS BIGINT) AS users FROM ({ap})"
+
+
+VALIDATION_PAIRS_SQL = """
+SELECT DISTINCT user_id, track_id FROM listens_validation WHERE user_id IS NOT NULL AND track_id IS NOT NULL
+"""
+
+AVERAGE_PRECISION_SQL = average_precision_sql(RECOMMEND_TOP_K_SQL, VALIDATION_PAIRS_SQL)
+MEAN_AVERAGE_PRECISION_SQL = mean_sql(AVERAGE_PRECISION_SQL)
+
+TEST_TRUTH_SQL = """
+SELECT DISTINCT user_id, track_id FROM listens_test
+WHERE user_id IN (SELECT user_id FROM user_vectors) AND track_id IN (SELECT track_id FROM track_vectors)
+"""
+
+EVALUATE_MODEL_SQL = mean_sql(average_precision_sql(
+    top_k_sql(f"({TEST_TRUTH_SQL})", 500), TEST_TRUTH_SQL))
+
+RECOMMEND_WITH_TITLES_SQL = f"""
+SELECT r.user_id, r.pos, r.track_id, r.score, c.title, c.artist_name
+FROM ({top_k_sql('listens_validation', 10)}) r LEFT JOIN track_catalog c USING (track_id)
+"""
+
+POPULARITY_BASELINE_MAP_SQL = mean_sql(average_precision_sql(
+    """SELECT v.user_id, p.pos, p.track_id
+       FROM (SELECT DISTINCT user_id FROM listens_validation WHERE user_id IS NOT NULL AND track_id IS NOT NULL) v
+       CROSS JOIN (SELECT track_id, row_number() OVER (ORDER BY listeners DESC, track_id) AS pos
+                   FROM (SELECT track_id, COUNT(DISTINCT user_id) AS listeners FROM listens_train
+                         WHERE track_id IS NOT NULL GROUP BY track_id)
+                   QUALIFY pos <= 500) p""",
+    VALIDATION_PAIRS_SQL))

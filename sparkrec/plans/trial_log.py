@@ -43,3 +43,35 @@ def best_per_variant(spark: SparkSession, base: str) -> DataFrame:
 
 def map_by_rank(spark: SparkSession, base: str) -> DataFrame:
     return trials.map_by_rank(merged(spark, base))
+
+
+# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+
+MERGED_LOG_SQL = """
+SELECT * FROM tuning_trials
+QUALIFY row_number() OVER (PARTITION BY run_name, trial ORDER BY finished_at DESC, map DESC NULLS LAST) = 1
+"""
+
+MERGE_TRIAL_LOG_SQL = MERGED_LOG_SQL
+
+BEST_TRIAL_SQL = f"""
+SELECT run_name, trial, variant, rank, reg_param, alpha, max_iter, map FROM ({MERGED_LOG_SQL}) m
+WHERE map IS NOT NULL QUALIFY row_number() OVER (PARTITION BY run_name ORDER BY map DESC, trial) = 1
+"""
+
+TRIAL_SUMMARY_SQL = f"""
+SELECT run_name, min(variant) AS variant, COUNT(DISTINCT trial) AS trials, COUNT(map) AS finished,
+       max(map) AS best_map, avg(seconds) AS mean_seconds, COUNT(*) > COUNT(map) AS interrupted
+FROM ({MERGED_LOG_SQL}) m GROUP BY run_name
+"""
+
+BEST_PER_VARIANT_SQL = f"""
+SELECT variant, run_name, trial, rank, reg_param, alpha, map FROM ({MERGED_LOG_SQL}) m
+WHERE map IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY variant ORDER BY map DESC, finished_at, run_name, trial) = 1
+"""
+
+MAP_BY_RANK_SQL = f"""
+SELECT variant, rank, COUNT(*) AS trials, avg(map) AS mean_map, max(map) AS max_map, avg(seconds) AS mean_seconds
+FROM ({MERGED_LOG_SQL}) m WHERE map IS NOT NULL GROUP BY variant, rank
+"""

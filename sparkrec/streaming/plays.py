@@ -8,18 +8,22 @@ resumes where it stopped:
   within a micro-batch, and never an id already in the clean table); unusable
   events go to a quarantine table. A replayed batch finds its rows already in
   the table and appends nothing twice.
-* play counts - retries are dropped by the streaming de-duplication state,
-  counts are kept in the aggregation state, and each batch's changed pairs are
-  upserted into a changelog table (one folder per batch, rewritten on replay);
-  the current table is the latest row of every pair.
-* hourly plays - events more than 2 hours late go to a side table; the others
-  are counted per track and UTC hour, and each hour is emitted once, when the
-  watermark has passed it. At the end of a bounded input no later data can
-  arrive, so the hours still open are closed by the same rules.
+* play counts - the clean event table is itself read as a stream (each event
+  once, its earliest arrival); counts are kept in the aggregation state, and
+  each batch's changed pairs are upserted into a changelog table (one folder
+  per batch, rewritten on replay); the current table is the latest row of every
+  pair.
+* hourly plays - over the clean event stream, events more than 2 hours late go
+  to a side table; the others are counted per track and UTC hour, and each hour
+  is emitted once, when the watermark has passed it. At the end of a bounded
+  input no later data can arrive, so the hours still open are closed by the
+  same rules into their own folder.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +103,11 @@ def stream_ingest_plays(spark: SparkSession, base: str, out: str | None = None)
 
 # --- running counts ---------------------------------------------------------------------------
 
+def clean_stream(spark: SparkSession, clean: str) -> DataFrame:
+    """The clean event table written by :func:`ingest`, read as a stream of its new files."""
+    return spark.readStream.schema(PLAY_SCHEMA).parquet(clean)
+
+
 def _upsert_changes(changes_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
@@ -114,17 +123,18 @@ def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
                    .select("user_id", "track_id", "_c.plays", "_c.ms_played", "_c.last_played_at"))
 
 
-def running_counts(stream: DataFrame, out: str) -> str:
+def running_counts(events: DataFrame, out: str) -> str:
+    """Upsert per-pair counts of a stream of clean events (each event once) into ``out/changes``."""
     out = out.rstrip("/")
-    events = stream.where(plays.usable(stream)).dropDuplicates(["event_id"])
-    counts = plays.play_counts(events)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_changes(f"{out}/changes")),
+    _run(plays.play_counts(events).writeStream.outputMode("update").foreachBatch(_upsert_changes(f"{out}/changes")),
          f"{out}/_checkpoints/counts")
     return f"{out}/changes"
 
 
 def stream_play_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    changes = running_counts(feed_stream(spark, base), out or new_work_dir(spark, "play-counts"))
+    out = (out or new_work_dir(spark, "play-counts")).rstrip("/")
+    clean, _ = ingest(feed_stream(spark, base), f"{out}/ingest")
+    changes = running_counts(clean_stream(spark, clean), f"{out}/counts")
     return current_counts(spark, changes)
 
 
@@ -137,17 +147,23 @@ def _is_late() -> F.Column:
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Plays and distinct listeners per track and UTC hour of play."""
     return (events.groupBy("track_id", F.window("played_at", "1 hour").alias("_w"))
-                  .agg(F.count(F.lit(1)).alias("plays"), F.size(F.collect_set("user_id")).cast("bigint").alias("listeners"))
+                  .agg(F.count(F.lit(1)).alias("plays"),
+                       F.size(F.collect_set("user_id")).cast("bigint").alias("listeners"))
                   .select("track_id", F.col("_w.start").alias("window_start"), "plays", "listeners"))
 
 
-def hourly_plays(stream: DataFrame, out: str) -> tuple[str, str, object]:
+HOURS_SCHEMA = "track_id string, window_start timestamp, plays bigint, listeners bigint"
+
+
+def hourly_plays(events: DataFrame, out: str):
+    """Count a stream of clean events per track and hour; late events go to ``out/late``.
+
+    Returns the folder of emitted hours, the late folder and the finished query.
+    """
     out = out.rstrip("/")
-    usable = stream.where(plays.usable(stream))
-    _run(usable.where(_is_late()).writeStream.format("parquet").option("path", f"{out}/late"),
+    _run(events.where(_is_late()).writeStream.format("parquet").option("path", f"{out}/late"),
          f"{out}/_checkpoints/late")
-    on_time = (usable.where(~_is_late()).withWatermark("played_at", WATERMARK)
-                     .dropDuplicatesWithinWatermark(["event_id"]))
+    on_time = events.where(~_is_late()).withWatermark("played_at", WATERMARK)
     query = _run(hourly_counts(on_time).writeStream.outputMode("append").format("parquet")
                  .option("path", f"{out}/hours"), f"{out}/_checkpoints/hours")
     return f"{out}/hours", f"{out}/late", query
@@ -159,25 +175,26 @@ def watermark_of(query) -> str | None:
     return (progress.get("eventTime") or {}).get("watermark")
 
 
-def close_open_hours(feed: DataFrame, emitted: DataFrame, watermark: str | None) -> DataFrame:
-    """Hours still open at the end of a bounded feed, counted by the streaming rules.
+def close_open_hours(events: DataFrame, emitted: DataFrame, watermark: str | None) -> DataFrame:
+    """Hours still open at the end of a bounded input, counted by the streaming rules.
 
-    Only plays from the hour before the watermark onwards are read again: every
-    earlier hour was already emitted. Copies of an event share played_at, so the
-    earliest-arrival rule sees all of them.
+    Only events from the hour before the watermark onwards are read again: every
+    earlier hour was already emitted.
     """
-    events = feed.where(plays.usable(feed) & ~_is_late())
+    events = events.where(~_is_late())
     if watermark:
-        start = F.date_trunc("hour", F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 HOUR"))
+        reached = datetime.fromisoformat(watermark.replace("Z", "+00:00"))
+        start = F.date_trunc("hour", F.lit(reached) - F.expr("INTERVAL 1 HOUR"))
         events = events.where(F.col("played_at") >= start)
-    counted = hourly_counts(plays.first_arrivals(events))
+    counted = hourly_counts(events)
     return counted.join(emitted.select("track_id", "window_start"), ["track_id", "window_start"], "left_anti")
 
 
 def stream_hourly_track_plays(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = (out or new_work_dir(spark, "hourly-plays")).rstrip("/")
-    hours, _, query = hourly_plays(feed_stream(spark, base), out)
-    emitted = spark.read.schema("track_id string, window_start timestamp, plays bigint, listeners bigint").parquet(hours)
-    closing = close_open_hours(Tables(spark, base).plays(), emitted, watermark_of(query))
-    closing.write.mode("append").parquet(hours)
-    return spark.read.parquet(hours).select("track_id", "window_start", "plays", "listeners")
+    clean, _ = ingest(feed_stream(spark, base), f"{out}/ingest")
+    hours, _, query = hourly_plays(clean_stream(spark, clean), f"{out}/hourly")
+    emitted = spark.read.schema(HOURS_SCHEMA).parquet(hours)
+    closed = close_open_hours(spark.read.schema(PLAY_SCHEMA).parquet(clean), emitted, watermark_of(query))
+    closed.write.mode("errorifexists").parquet(f"{out}/closed")
+    return emitted.unionByName(spark.read.schema(HOURS_SCHEMA).parquet(f"{out}/closed"))
