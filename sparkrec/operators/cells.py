@@ -24,19 +24,22 @@ from sparkrec.functions.vectors import augment_item, augment_query, norm
 from sparkrec.operators.scoring import blocked_top_k
 
 
+def max_norm(items: DataFrame) -> float:
+    """The largest item norm: one distributed aggregate returning a single number (0 when empty)."""
+    value = items.agg(F.max(norm(F.col("features")))).first()[0]
+    return float(value) if value is not None else 0.0
+
+
 def item_norms(items: DataFrame, item: str = "track_id") -> DataFrame:
-    """``item, norm, max_norm``; the maximum is one aggregate joined back on a constant key."""
-    normed = items.select(item, norm(F.col("features")).alias("norm"))
-    top = normed.agg(F.max("norm").alias("max_norm")).withColumn("_one", F.lit(1))
-    return (normed.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
-                  .select(item, "norm", "max_norm"))
+    """``item, norm, max_norm`` for every item."""
+    return items.select(item, norm(F.col("features")).alias("norm"),
+                        F.lit(max_norm(items)).cast("double").alias("max_norm"))
 
 
 def augment_items(items: DataFrame, item: str = "track_id") -> DataFrame:
     """``item, features array<double>`` extended to the common norm M."""
-    top = items.agg(F.max(norm(F.col("features"))).alias("_m")).withColumn("_one", F.lit(1))
-    return (items.withColumn("_one", F.lit(1)).join(F.broadcast(top), "_one")
-                 .select(item, augment_item(F.col("features"), F.col("_m")).alias("features")))
+    m = F.lit(max_norm(items)).cast("double")
+    return items.select(item, augment_item(F.col("features"), m).alias("features"))
 
 
 def augment_queries(queries: DataFrame, query: str = "user_id") -> DataFrame:

@@ -34,6 +34,7 @@ from sparkrec.operators.sizing import DEFAULT_BROADCAST_BYTES
 # score-matrix cells computed at once inside a task (doubles).
 ITEM_BLOCK_BYTES = 64 * 1024 * 1024
 QUERY_BLOCK_ROWS = 2048
+MIN_QUERY_BLOCK_ROWS = 32
 SCORE_CHUNK_CELLS = 1 << 22
 
 PARTIAL_SCHEMA = "_qid string, _pos int, _iid string, _dot double, _dist double"
@@ -146,20 +147,30 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
         return spark.createDataFrame([], PARTIAL_SCHEMA).select(*result_cols)
 
     plan_rows, item_bytes, single_block = [], 0, True
+    cores = spark.sparkContext.defaultParallelism
     for row in stats:
         vec_bytes = max(1, int(row["_dim"] or 0)) * 4 + 64
         n_ib = max(1, math.ceil(row["_ni"] * vec_bytes / item_block_bytes))
-        n_qb = max(1, math.ceil(row["_nq"] / query_block_rows))
+        # Bounded blocks, but at least one per core while each keeps a useful size.
+        spread = min(cores, math.ceil(row["_nq"] / MIN_QUERY_BLOCK_ROWS)) if len(stats) == 1 else 1
+        n_qb = max(1, math.ceil(row["_nq"] / query_block_rows), spread)
         plan_rows.append((int(row["_cell"]), n_ib, n_qb))
         item_bytes += row["_ni"] * vec_bytes
         single_block = single_block and n_ib == 1
-    plan = F.broadcast(spark.createDataFrame(plan_rows, "_cell int, _nib int, _nqb int"))
+    if query_cell is None and item_cell is None:
+        _, n_ib, n_qb = plan_rows[0]
+        items_sized = i.withColumn("_nib", F.lit(n_ib))
+        queries_sized = q.withColumn("_nib", F.lit(n_ib)).withColumn("_nqb", F.lit(n_qb))
+    else:
+        plan = F.broadcast(spark.createDataFrame(plan_rows, "_cell int, _nib int, _nqb int"))
+        items_sized = i.join(plan, on="_cell")
+        queries_sized = q.join(plan, on="_cell")
 
     packed = F.collect_list(F.struct(F.col("_iid").alias("id"), F.col("_f").alias("f")))
-    item_blocks = (i.join(plan, on="_cell")
+    item_blocks = (items_sized
                     .withColumn("_ib", F.pmod(F.xxhash64("_iid"), F.col("_nib")).cast("int"))
                     .groupBy("_cell", "_ib").agg(packed.alias("_items")))
-    query_blocks = (q.join(plan, on="_cell")
+    query_blocks = (queries_sized
                      .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int"))
                      .groupBy("_cell", "_qb", "_nib")
                      .agg(F.collect_list(F.struct(F.col("_qid").alias("id"), F.col("_f").alias("f"))).alias("_queries"))

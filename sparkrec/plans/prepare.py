@@ -9,7 +9,7 @@ from sparkrec.functions.counts import transform_count
 from sparkrec.operators import dictionary, quality, sampling
 from sparkrec.session import new_work_dir
 from sparkrec.sources.tables import SPLITS, Tables
-from sparkrec.sources.writers import write_clustered, write_parquet
+from sparkrec.sources.writers import file_count, write_clustered, write_parquet
 
 
 # --- reading and checking -------------------------------------------------------------------
@@ -96,10 +96,15 @@ def dedup_interactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def downsample_train(spark: SparkSession, base: str, fraction: float = 0.05, seed: int = 1,
-                     n_files: int = 1000, out: str | None = None) -> DataFrame:
-    """Distinct training rows of held-out listeners plus a 5% sample, written clustered by listener."""
+                     n_files: int | None = None, out: str | None = None) -> DataFrame:
+    """Distinct training rows of held-out listeners plus a 5% sample, written clustered by listener.
+
+    ``n_files`` defaults to one file per two million input rows.
+    """
     t = Tables(spark, base)
-    small = sampling.downsample(t.train(), [t.validation(), t.test()], fraction, seed)
+    train = t.train()
+    n_files = n_files or file_count(train.count())
+    small = sampling.downsample(train, [t.validation(), t.test()], fraction, seed)
     out = write_clustered(small, out or new_work_dir(spark, "downsampled"), key="user_id", n_files=n_files)
     return spark.read.parquet(out).select("user_id", "count", "track_id")
 
@@ -196,7 +201,7 @@ def counts_log2_int(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_variants(spark: SparkSession, base: str, variants: tuple[str, ...] = ("drop1", "drop2", "drop3", "log2"),
-                   n_files: int = 1000, out: str | None = None) -> DataFrame:
+                   n_files: int | None = None, out: str | None = None) -> DataFrame:
     """Derive each variant from one scan and write each as its own table clustered by listener.
 
     Each input row becomes one row per variant; one shuffle by listener and one
@@ -204,6 +209,7 @@ def count_variants(spark: SparkSession, base: str, variants: tuple[str, ...] = (
     """
     out = out or new_work_dir(spark, "variants")
     train = Tables(spark, base).train()
+    n_files = n_files or file_count(train.count())
     choices = F.array(*[F.struct(F.lit(v).alias("variant"),
                                  transform_count(F.col("count"), v).cast("double").alias("count")) for v in variants])
     exploded = train.select("user_id", "track_id", F.explode(choices).alias("_v")).select(

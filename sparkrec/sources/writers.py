@@ -32,3 +32,11 @@ def write_clustered(df: DataFrame, path: str, key: str = "user_id", n_files: int
        .option("maxRecordsPerFile", 0)
        .parquet(path))
     return path
+
+
+ROWS_PER_FILE = 2_000_000
+
+
+def file_count(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files for a clustered write of about ``rows`` rows: enough to keep each file moderate."""
+    return max(1, -(-int(rows) // int(rows_per_file)))
