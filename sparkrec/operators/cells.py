@@ -46,8 +46,13 @@ def augment_queries(queries: DataFrame, query: str = "user_id") -> DataFrame:
     return queries.select(query, augment_query(F.col("features")).alias("features"))
 
 
-def _nearest_cells(centroids: np.ndarray, n_probe: int):
-    """A pandas UDF body: indices of the ``n_probe`` most cosine-similar centroids, ties to lower."""
+def _nearest_cells(centroids: np.ndarray, n_probe: int, sizes: np.ndarray | None = None,
+                   min_candidates: int = 0):
+    """A pandas UDF body: the most cosine-similar centroids of each vector, ties to the lower cell.
+
+    Returns at least ``n_probe`` cells, and more while the items of the chosen
+    cells number fewer than ``min_candidates`` (``sizes`` gives items per cell).
+    """
     unit = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
 
     def nearest(features: pd.Series) -> pd.Series:
@@ -56,7 +61,14 @@ def _nearest_cells(centroids: np.ndarray, n_probe: int):
         X = np.stack([np.asarray(v, dtype=np.float64) for v in features])
         sims = X @ unit.T
         order = np.lexsort((np.broadcast_to(np.arange(unit.shape[0]), sims.shape), -sims), axis=1)
-        return pd.Series([row[:n_probe].astype(np.int32).tolist() for row in order])
+        out = []
+        for row in order:
+            take = n_probe
+            if sizes is not None and min_candidates > 0:
+                reached = np.cumsum(sizes[row]) >= min_candidates
+                take = max(take, int(np.argmax(reached)) + 1 if reached.any() else len(row))
+            out.append(row[:take].astype(np.int32).tolist())
+        return pd.Series(out)
 
     return nearest
 
@@ -78,6 +90,11 @@ class CellIndex:
         rows = self.centroids.orderBy("cell").collect()
         return np.array([r["features"] for r in rows], dtype=np.float64)
 
+    def cell_sizes(self) -> np.ndarray:
+        """Items per cell (one number per cell)."""
+        counts = {r["cell"]: r["n"] for r in self.cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return np.array([counts.get(c, 0) for c in range(len(self.centroid_matrix()))], dtype=np.int64)
+
     def save(self, path: str) -> None:
         self.cells.write.mode("overwrite").parquet(f"{path}/cells")
         self.centroids.write.mode("overwrite").parquet(f"{path}/centroids")
@@ -118,18 +135,24 @@ def load_or_build_index(aug_items: DataFrame, n_cells: int, folder: str, seed: i
         return CellIndex.load(spark, path, item), True
 
 
-def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: str = "user_id") -> DataFrame:
+def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: str = "user_id",
+                min_candidates: int = 0) -> DataFrame:
     """``query, features, cell`` - one row per probed cell of each query."""
     centers = index.centroid_matrix()
     n_probe = max(1, min(int(n_probe), len(centers)))
-    nearest = F.pandas_udf(_nearest_cells(centers, n_probe), "array<int>")
+    sizes = index.cell_sizes() if min_candidates > 0 else None
+    nearest = F.pandas_udf(_nearest_cells(centers, n_probe, sizes, int(min_candidates)), "array<int>")
     return aug_queries.select(query, "features", F.explode(nearest(F.col("features"))).alias("cell"))
 
 
 def search(aug_queries: DataFrame, aug_items: DataFrame, index: CellIndex, k: int, n_probe: int,
-           query: str = "user_id", item: str = "track_id") -> DataFrame:
-    """``query, pos, item, score, distance``: top ``k`` by dot product within the probed cells."""
-    probed = probe_cells(aug_queries, index, n_probe, query)
+           query: str = "user_id", item: str = "track_id", min_candidates: int = 0) -> DataFrame:
+    """``query, pos, item, score, distance``: top ``k`` by dot product within the probed cells.
+
+    Each query probes its ``n_probe`` closest cells, and further cells while it
+    has fewer than ``min_candidates`` items to score.
+    """
+    probed = probe_cells(aug_queries, index, n_probe, query, min_candidates)
     celled = aug_items.join(index.cells, on=item)
     return blocked_top_k(probed, celled, k, query_id=query, item_id=item, query_cell="cell",
                          item_cell="cell", with_distance=True)

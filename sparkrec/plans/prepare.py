@@ -149,13 +149,20 @@ def encode_all(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def encode_splits(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Fit dictionaries on train, encode every split, and write tables and dictionaries."""
+    """Fit dictionaries on train, encode every split, and write tables and dictionaries.
+
+    ``out/triples/split=<name>`` holds each encoded split, ``out/user_dictionary``
+    and ``out/item_dictionary`` the dictionaries as ``id, idx, freq``, and
+    ``out/sizes`` the encoded row count of each split.
+    """
     out = (out or new_work_dir(spark, "encoded")).rstrip("/")
     encoded, users, items = encode_all(spark, base)
     encoded.write.mode("errorifexists").partitionBy("split").parquet(f"{out}/triples")
-    write_parquet(users, f"{out}/user_dictionary")
-    write_parquet(items, f"{out}/item_dictionary")
-    return spark.read.parquet(f"{out}/triples").select("split", "user_idx", "item_idx", "count")
+    write_parquet(users.withColumnRenamed("user_id", "id"), f"{out}/user_dictionary")
+    write_parquet(items.withColumnRenamed("track_id", "id"), f"{out}/item_dictionary")
+    written = spark.read.parquet(f"{out}/triples")
+    write_parquet(written.groupBy("split").agg(F.count(F.lit(1)).alias("encoded_rows")), f"{out}/sizes")
+    return written.select("split", "user_idx", "item_idx", "count")
 
 
 def split_sizes(spark: SparkSession, base: str) -> DataFrame:

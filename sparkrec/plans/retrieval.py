@@ -128,7 +128,9 @@ def evaluate_model(spark: SparkSession, base: str, k: int = TOP_K, model_dir: st
 # --- approximate search -------------------------------------------------------------------
 
 DEFAULT_CELLS = 16
-DEFAULT_PROBE = 12
+DEFAULT_PROBE = 8
+# Each query scores at least this many candidates per requested result.
+CANDIDATES_PER_RESULT = 2
 
 
 def ann_queries(test: DataFrame, user_vectors: DataFrame) -> DataFrame:
@@ -147,11 +149,16 @@ def ann_index(spark: SparkSession, base: str, n_cells: int = DEFAULT_CELLS, seed
 
 def ann_top_k(spark: SparkSession, base: str, n_cells: int = DEFAULT_CELLS, n_probe: int = DEFAULT_PROBE,
               k: int = TOP_K, seed: int = 1, folder: str | None = None) -> DataFrame:
-    """Approximate top 500 per test listener by cosine search in the cell index."""
+    """Approximate top 500 per test listener by cosine search in the cell index.
+
+    Each listener probes its ``n_probe`` closest cells, and more until at least
+    ``2 k`` tracks are candidates, so small catalogues are searched in full.
+    """
     t = Tables(spark, base)
     aug = cells.augment_items(t.track_vectors())
     index, _ = cells.load_or_build_index(aug, n_cells, folder or new_work_dir(spark, "ann-index"), seed)
-    found = cells.search(ann_queries(t.test(), t.user_vectors()), aug, index, k, n_probe)
+    found = cells.search(ann_queries(t.test(), t.user_vectors()), aug, index, k, n_probe,
+                         min_candidates=CANDIDATES_PER_RESULT * k)
     return found.select("user_id", "pos", "track_id", "distance")
 
 

@@ -72,3 +72,13 @@ def test_augmented_items_share_one_norm(spark, vectors):
     _, i = frames(spark, [], items)
     norms = [float(np.linalg.norm(r["features"])) for r in cells.augment_items(i).collect()]
     assert max(norms) - min(norms) < 1e-9
+
+
+def test_candidate_floor_widens_the_probe(spark, vectors):
+    users, items = vectors
+    u, i = frames(spark, users[:-1], items)
+    aug_items, aug_users = cells.augment_items(i), cells.augment_queries(u)
+    index = cells.build_index(aug_items, 8, seed=2)
+    exact = ranked(blocked_top_k(aug_users, aug_items, 30))
+    everything = ranked(cells.search(aug_users, aug_items, index, 30, n_probe=1, min_candidates=len(items)))
+    assert everything == exact
