@@ -104,8 +104,9 @@ def downsample_train(spark: SparkSession, base: str, fraction: float = 0.05, see
     t = Tables(spark, base)
     train = t.train()
     n_files = n_files or file_count(train.count())
-    small = sampling.downsample(train, [t.validation(), t.test()], fraction, seed)
-    out = write_clustered(small, out or new_work_dir(spark, "downsampled"), key="user_id", n_files=n_files)
+    small = sampling.downsample(train, [t.validation(), t.test()], fraction, seed, cluster_partitions=n_files)
+    out = out or new_work_dir(spark, "downsampled")
+    small.write.mode("errorifexists").option("maxRecordsPerFile", 0).parquet(out)
     return spark.read.parquet(out).select("user_id", "count", "track_id")
 
 
@@ -211,17 +212,19 @@ def count_variants(spark: SparkSession, base: str, variants: tuple[str, ...] = (
                    n_files: int | None = None, out: str | None = None) -> DataFrame:
     """Derive each variant from one scan and write each as its own table clustered by listener.
 
-    Each input row becomes one row per variant; one shuffle by listener and one
-    write partitioned by variant produce ``out/variant=<name>`` tables.
+    Rows are shuffled once by listener and only then turned into one row per
+    variant, so the shuffle moves each input row once; a write partitioned by
+    variant produces the ``out/variant=<name>`` tables.
     """
     out = out or new_work_dir(spark, "variants")
     train = Tables(spark, base).train()
     n_files = n_files or file_count(train.count())
     choices = F.array(*[F.struct(F.lit(v).alias("variant"),
                                  transform_count(F.col("count"), v).cast("double").alias("count")) for v in variants])
-    exploded = train.select("user_id", "track_id", F.explode(choices).alias("_v")).select(
+    clustered = train.repartition(n_files, "user_id")
+    exploded = clustered.select("user_id", "track_id", F.explode(choices).alias("_v")).select(
         "_v.variant", "user_id", "track_id", "_v.count")
-    (exploded.repartition(n_files, "user_id")
+    (exploded
              .write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("variant").parquet(out))
     return spark.read.parquet(out).select("variant", "user_id", "track_id", "count")
 
