@@ -23,23 +23,27 @@ def validate_interactions(spark: SparkSession, base: str, out: str | None = None
     """Split raw triples into clean rows and a quarantine with the first failed rule.
 
     One pass: every row is labelled and written once, partitioned by split and
-    status, so ``out/split=train/status=clean`` is the clean training table and
-    ``status=quarantine`` folders form the quarantine. Returns the quarantine;
-    :func:`validation_report` gives rows in and out per split.
+    status, so ``out/rows/split=train/status=clean`` is the clean training table
+    and the ``status=quarantine`` folders form the quarantine. ``out/report``
+    holds rows in and out per split. Returns the quarantine.
     """
-    out = out or new_work_dir(spark, "validated")
+    out = (out or new_work_dir(spark, "validated")).rstrip("/")
     labelled = (Tables(spark, base).all_splits()
                 .withColumn("reason", quality.quarantine_reason())
                 .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")))
-    labelled.write.mode("errorifexists").partitionBy("split", "status").parquet(out)
-    written = spark.read.parquet(out)
+    labelled.write.mode("errorifexists").partitionBy("split", "status").parquet(f"{out}/rows")
+    written = spark.read.parquet(f"{out}/rows")
+    write_parquet(validation_report(written), f"{out}/report")
     return (written.where(F.col("status") == "quarantine")
                    .select("split", "user_id", "count", "track_id", "reason"))
 
 
-def validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows written per split and status by :func:`validate_interactions`."""
-    return spark.read.parquet(folder).groupBy("split", "status").agg(F.count(F.lit(1)).alias("rows"))
+def validation_report(written: DataFrame) -> DataFrame:
+    """Per split: rows in, clean rows out and quarantined rows out."""
+    return written.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count(F.when(F.col("status") == "clean", 1)).alias("clean_rows"),
+        F.count(F.when(F.col("status") == "quarantine", 1)).alias("quarantined_rows"))
 
 
 def interaction_profile(spark: SparkSession, base: str) -> DataFrame:
