@@ -16,7 +16,7 @@ def quarantine_reason(user: str = "user_id", track: str = "track_id", count: str
              .when(F.col(count) < 0, "negative_count"))
 
 
-def profile(labelled: DataFrame) -> DataFrame:
+def profile(labelled: DataFrame, splits: tuple[str, ...] = ("train", "validation", "test")) -> DataFrame:
     """Per split: rows, distinct ids, defects, repeated rows and repeated pairs.
 
     The raw rows are shuffled once, into distinct whole rows with their
@@ -38,14 +38,15 @@ def profile(labelled: DataFrame) -> DataFrame:
     pairs = (rows.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
                  .groupBy("split", "user_id", "track_id").agg(F.count(F.lit(1)).alias("_d"))
                  .where(F.col("_d") > 1).groupBy("split").agg(F.count(F.lit(1)).alias("repeated_pairs")))
-    out = totals.join(users, "split", "left").join(tracks, "split", "left").join(pairs, "split", "left")
-    return out.select(
-        "split", F.col("rows").cast("bigint"), F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
-        F.coalesce("tracks", F.lit(0)).cast("bigint").alias("tracks"), F.col("null_rows").cast("bigint"),
-        F.col("zero_counts").cast("bigint"), F.col("negative_counts").cast("bigint"),
-        F.col("repeated_rows").cast("bigint"),
-        F.coalesce("repeated_pairs", F.lit(0)).cast("bigint").alias("repeated_pairs"),
-        F.col("count_sum").cast("bigint"))
+    names = labelled.sparkSession.createDataFrame([(s,) for s in splits], "split string")
+    out = (F.broadcast(names).join(totals, "split", "left").join(users, "split", "left")
+           .join(tracks, "split", "left").join(pairs, "split", "left"))
+
+    def zero(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return out.select("split", zero("rows"), zero("users"), zero("tracks"), zero("null_rows"), zero("zero_counts"),
+                      zero("negative_counts"), zero("repeated_rows"), zero("repeated_pairs"),
+                      F.col("count_sum").cast("bigint"))
 
 
 def holdout_issues(train: DataFrame, validation: DataFrame, test: DataFrame, user: str = "user_id") -> DataFrame:

@@ -173,12 +173,14 @@ def encode_splits(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def split_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Raw, encoded and skipped rows per split, with distinct ids among encoded rows."""
     encoded, _, _ = encode_all(spark, base)
+    names = spark.createDataFrame([(s,) for s in SPLITS], "split string")
     raw = Tables(spark, base).all_splits().groupBy("split").agg(F.count(F.lit(1)).alias("raw_rows"))
     kept = encoded.groupBy("split").agg(F.count(F.lit(1)).alias("encoded_rows"),
                                         F.count_distinct("user_idx").alias("users"),
                                         F.count_distinct("item_idx").alias("tracks"))
-    out = raw.join(kept, "split", "left").fillna(0, ["encoded_rows", "users", "tracks"])
-    return out.select("split", "raw_rows", F.col("encoded_rows").cast("bigint"),
+    out = (F.broadcast(names).join(raw, "split", "left").join(kept, "split", "left")
+           .fillna(0, ["raw_rows", "encoded_rows", "users", "tracks"]))
+    return out.select("split", F.col("raw_rows").cast("bigint"), F.col("encoded_rows").cast("bigint"),
                       (F.col("raw_rows") - F.col("encoded_rows")).cast("bigint").alias("skipped_rows"),
                       F.col("users").cast("bigint"), F.col("tracks").cast("bigint"))
 
