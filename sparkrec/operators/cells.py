@@ -13,7 +13,6 @@ reused for the same cell count and seed.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sparkrec.functions.vectors import augment_item, augment_query, norm
+from sparkrec.operators.kernels import nearest_cells
 from sparkrec.operators.scoring import blocked_top_k
 
 
@@ -46,33 +46,6 @@ def augment_queries(queries: DataFrame, query: str = "user_id") -> DataFrame:
     return queries.select(query, augment_query(F.col("features")).alias("features"))
 
 
-def _nearest_cells(centroids: np.ndarray, n_probe: int, sizes: np.ndarray | None = None,
-                   min_candidates: int = 0):
-    """A pandas UDF body: the most cosine-similar centroids of each vector, ties to the lower cell.
-
-    Returns at least ``n_probe`` cells, and more while the items of the chosen
-    cells number fewer than ``min_candidates`` (``sizes`` gives items per cell).
-    """
-    unit = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
-
-    def nearest(features: pd.Series) -> pd.Series:
-        if len(features) == 0:
-            return pd.Series([], dtype=object)
-        X = np.stack([np.asarray(v, dtype=np.float64) for v in features])
-        sims = X @ unit.T
-        order = np.lexsort((np.broadcast_to(np.arange(unit.shape[0]), sims.shape), -sims), axis=1)
-        out = []
-        for row in order:
-            take = n_probe
-            if sizes is not None and min_candidates > 0:
-                reached = np.cumsum(sizes[row]) >= min_candidates
-                take = max(take, int(np.argmax(reached)) + 1 if reached.any() else len(row))
-            out.append(row[:take].astype(np.int32).tolist())
-        return pd.Series(out)
-
-    return nearest
-
-
 class CellIndex:
     """Centroids plus the cell of every item; both are plain tables."""
 
@@ -114,7 +87,7 @@ def build_index(aug_items: DataFrame, n_cells: int, seed: int = 1, item: str = "
     centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
     centroids = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centers)],
                                       "cell int, features array<double>")
-    nearest = F.pandas_udf(_nearest_cells(centers, 1), "array<int>")
+    nearest = F.pandas_udf(nearest_cells(centers, 1), "array<int>")
     cells = aug_items.select(item, nearest(F.col("features"))[0].alias("cell"))
     return CellIndex(centroids, cells, item)
 
@@ -141,7 +114,7 @@ def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: s
     centers = index.centroid_matrix()
     n_probe = max(1, min(int(n_probe), len(centers)))
     sizes = index.cell_sizes() if min_candidates > 0 else None
-    nearest = F.pandas_udf(_nearest_cells(centers, n_probe, sizes, int(min_candidates)), "array<int>")
+    nearest = F.pandas_udf(nearest_cells(centers, n_probe, sizes, int(min_candidates)), "array<int>")
     return aug_queries.select(query, "features", F.explode(nearest(F.col("features"))).alias("cell"))
 
 
