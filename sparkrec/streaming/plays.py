@@ -4,10 +4,11 @@ The feed is a folder of Parquet files read with a declared schema, in file
 order. Each job keeps its progress in a checkpoint folder, so a stopped job
 resumes where it stopped:
 
-* ingest - usable events are appended once per event_id (the earliest arrival
-  within a micro-batch, and never an id already in the clean table); unusable
-  events go to a quarantine table. A replayed batch finds its rows already in
-  the table and appends nothing twice.
+* ingest - a streaming aggregation keyed by event_id keeps the earliest arrival
+  of every event in the state store; each micro-batch appends only the events
+  first seen in it, to its own folder of the clean table, and a replayed batch
+  whose folder is already committed appends nothing. Unusable events go to a
+  quarantine table.
 * play counts - the clean event table is itself read as a stream (each event
   once, its earliest arrival); counts are kept in the aggregation state, and
   each batch's changed pairs are upserted into a changelog table (one folder
@@ -71,41 +72,70 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- ingest -----------------------------------------------------------------------------------
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def first_arrival_state(usable: DataFrame) -> DataFrame:
+    """Per event_id: the earliest arrival seen so far and when the id was first and last seen.
+
+    A streaming aggregation keeps one row per event id in the state store, so
+    each micro-batch costs work in proportion to its own rows. In update mode an
+    id is emitted whenever it appears; it is new exactly when it was first seen
+    in this micro-batch (``current_timestamp()`` is fixed per micro-batch).
+    """
+    row = F.struct(*[F.col(c) for c in plays.PLAY_COLS])
+    return (usable.withColumn("_seen", F.current_timestamp())
+                  .groupBy("event_id")
+                  .agg(F.min_by(row, F.col("ingested_at")).alias("_e"), F.min("_seen").alias("_first"),
+                       F.max("_seen").alias("_last")))
+
+
 def _append_new_events(clean_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = plays.first_arrivals(batch)
-        try:
-            stored = spark.read.parquet(clean_path).select("event_id")
-            fresh = fresh.join(stored, "event_id", "left_anti")
-        except Exception as err:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        fresh.write.mode("append").parquet(clean_path)
+        target = f"{clean_path}/batch_id={int(batch_id)}"
+        if committed(spark, target):
+            return  # a replay of a batch whose rows are already stored
+        new = batch.where(F.col("_first") == F.col("_last")).select(
+            *[F.col(f"_e.{c}").alias(c) for c in plays.PLAY_COLS])
+        new.write.mode("overwrite").parquet(target)
     return write
 
 
 def ingest(stream: DataFrame, out: str) -> tuple[str, str]:
-    """Append clean events to ``out/clean`` and unusable ones to ``out/quarantine``."""
+    """Append clean events to ``out/clean`` and unusable ones to ``out/quarantine``.
+
+    ``out/clean`` holds one folder per micro-batch with the events first seen in
+    it; each event id is stored once, as its earliest arrival.
+    """
     out = out.rstrip("/")
     ok = plays.usable(stream)
     _run(stream.where(~ok | ok.isNull()).writeStream.format("parquet").option("path", f"{out}/quarantine"),
          f"{out}/_checkpoints/quarantine")
-    _run(stream.where(ok).writeStream.foreachBatch(_append_new_events(f"{out}/clean")),
+    firsts = first_arrival_state(stream.where(ok))
+    _run(firsts.writeStream.outputMode("update").foreachBatch(_append_new_events(f"{out}/clean")),
          f"{out}/_checkpoints/clean")
     return f"{out}/clean", f"{out}/quarantine"
 
 
+def read_clean(spark: SparkSession, clean: str) -> DataFrame:
+    return spark.read.schema(PLAY_SCHEMA).parquet(clean).select(*plays.PLAY_COLS)
+
+
 def stream_ingest_plays(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     clean, _ = ingest(feed_stream(spark, base), out or new_work_dir(spark, "ingest"))
-    return spark.read.schema(PLAY_SCHEMA).parquet(clean)
+    return read_clean(spark, clean)
 
 
 # --- running counts ---------------------------------------------------------------------------
 
 def clean_stream(spark: SparkSession, clean: str) -> DataFrame:
     """The clean event table written by :func:`ingest`, read as a stream of its new files."""
-    return spark.readStream.schema(PLAY_SCHEMA).parquet(clean)
+    return spark.readStream.schema(PLAY_SCHEMA).parquet(clean).select(*plays.PLAY_COLS)
 
 
 def _upsert_changes(changes_path: str):
@@ -195,6 +225,6 @@ def stream_hourly_track_plays(spark: SparkSession, base: str, out: str | None =
     clean, _ = ingest(feed_stream(spark, base), f"{out}/ingest")
     hours, _, query = hourly_plays(clean_stream(spark, clean), f"{out}/hourly")
     emitted = spark.read.schema(HOURS_SCHEMA).parquet(hours)
-    closed = close_open_hours(spark.read.schema(PLAY_SCHEMA).parquet(clean), emitted, watermark_of(query))
+    closed = close_open_hours(read_clean(spark, clean), emitted, watermark_of(query))
     closed.write.mode("errorifexists").parquet(f"{out}/closed")
     return emitted.unionByName(spark.read.schema(HOURS_SCHEMA).parquet(f"{out}/closed"))

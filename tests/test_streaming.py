@@ -26,7 +26,7 @@ def test_ingest_and_counts_resume_without_loss_or_doubles(spark, data_root, tmp_
 
     raw = spark.read.parquet(str(feed_dir))
     want = plays.clean_events(raw)
-    got = spark.read.parquet(clean)
+    got = streaming.read_clean(spark, clean)
     assert got.count() == want.count() == got.select("event_id").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert spark.read.parquet(quarantine).count() == raw.where(~plays.usable(raw)).count()
@@ -36,13 +36,14 @@ def test_ingest_and_counts_resume_without_loss_or_doubles(spark, data_root, tmp_
 
 
 def test_replayed_batch_appends_nothing(spark, data_root, tmp_path):
-    batch = spark.read.parquet(f"{data_root}/odd/play_log.parquet").where(plays.usable(
-        spark.read.parquet(f"{data_root}/odd/play_log.parquet")))
+    raw = spark.read.parquet(f"{data_root}/odd/play_log.parquet")
+    batch = streaming.first_arrival_state(raw.where(plays.usable(raw)))
     write = streaming._append_new_events(str(tmp_path / "clean"))
     write(batch, 0)
     write(batch, 0)
-    stored = spark.read.parquet(str(tmp_path / "clean"))
-    assert stored.count() == stored.select("event_id").distinct().count() == plays.clean_events(batch).count()
+    stored = streaming.read_clean(spark, str(tmp_path / "clean"))
+    assert stored.count() == stored.select("event_id").distinct().count() == plays.clean_events(raw).count()
+    assert stored.exceptAll(plays.clean_events(raw).select(*stored.columns)).count() == 0
 
 
 def test_merging_the_same_feed_twice_adds_nothing(spark, data_root, tmp_path):
