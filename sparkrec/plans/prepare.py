@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.functions.counts import transform_count
+from sparkrec.functions.counts import drop_at_most, transform_count
 from sparkrec.operators import dictionary, quality, sampling
 from sparkrec.session import new_work_dir
 from sparkrec.sources.tables import SPLITS, Tables
@@ -197,7 +197,6 @@ def counts_drop1(spark: SparkSession, base: str) -> DataFrame:
 
 
 def counts_drop2(spark: SparkSession, base: str, threshold: int = 2) -> DataFrame:
-    from sparkrec.functions.counts import drop_at_most
     train = Tables(spark, base).train()
     return train.select("user_id", "track_id", drop_at_most(F.col("count"), threshold).alias("count"))
 

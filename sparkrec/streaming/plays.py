@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from sparkrec.operators import plays
 from sparkrec.session import new_work_dir
-from sparkrec.sources.tables import PLAYS, Tables, check_schema
+from sparkrec.sources.tables import PLAYS, check_schema
 
 PLAY_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
