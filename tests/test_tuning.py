@@ -54,3 +54,12 @@ def test_search_resumes_after_a_stop(spark, tmp_path):
     assert got == [(0, 1), (1, 2), (2, 2)]
     assert all(0.0 <= r["map"] <= 1.0 for r in out.collect())
     assert FactorModel.load(spark, f"{work}/model").als is not None
+
+
+def test_best_model_is_scored_on_test(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    out = tuning.tuned_model_test_map(spark, base, candidates=(tuning.Candidate(4, 0.1, 1.0, 3),
+                                                               tuning.Candidate(6, 0.1, 5.0, 3))).collect()
+    assert len(out) == 1
+    row = out[0]
+    assert 0.0 <= row["test_map"] <= 1.0 and row["test_users"] > 0 and row["trial"] in (0, 1)
