@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.operators.dictionary import ids_dictionary
+from sparkrec.sources.writers import committed
 
 
 class FactorModel:
@@ -75,6 +76,11 @@ class FactorModel:
         meta.coalesce(1).write.mode(mode).parquet(f"{path}/meta")
         return path
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a complete model was saved at ``path`` (its metadata is written last)."""
+        return committed(spark, f"{path.rstrip('/')}/meta")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         path = path.rstrip("/")

@@ -6,7 +6,7 @@ careless rerun must not destroy an earlier result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def save_mode(overwrite: bool) -> str:
@@ -40,3 +40,10 @@ ROWS_PER_FILE = 2_000_000
 def file_count(rows: int, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Files for a clustered write of about ``rows`` rows: enough to keep each file moderate."""
     return max(1, -(-int(rows) // int(rows_per_file)))
+
+
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` finished: its success marker exists."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)

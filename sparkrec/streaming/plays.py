@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from sparkrec.operators import plays
 from sparkrec.session import new_work_dir
 from sparkrec.sources.tables import PLAYS, check_schema
+from sparkrec.sources.writers import committed
 
 PLAY_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -72,13 +73,6 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- ingest -----------------------------------------------------------------------------------
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def first_arrival_state(usable: DataFrame) -> DataFrame:
     """Per event_id: the earliest arrival seen so far and when the id was first and last seen.
 

@@ -89,3 +89,12 @@ def test_fitted_model_saves_with_als(spark, tmp_path):
     b = {r["id"]: r["features"] for r in loaded.factors("item").collect()}
     assert a == b and len(a) == 17
     assert loaded.factors("user").where(F.col("id") == "u0").count() == 1
+
+
+def test_saved_model_is_detected(spark, tmp_path, data_root):
+    users = spark.read.parquet(f"{data_root}/odd/user_vectors.parquet")
+    items = spark.read.parquet(f"{data_root}/odd/track_vectors.parquet")
+    path = str(tmp_path / "m")
+    assert not FactorModel.exists(spark, path)
+    FactorModel.from_vectors(users, items).save(path)
+    assert FactorModel.exists(spark, path)
