@@ -56,7 +56,7 @@ def merge_play_counts_into_train(spark: SparkSession, base: str, out: str | None
     return merged
 
 
-# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# --- Result statements in SQL (DuckDB, tables registered as views under their names) -----------
 
 CLEAN_EVENTS_SQL = """
 SELECT * FROM play_log

@@ -234,7 +234,7 @@ def count_variants(spark: SparkSession, base: str, variants: tuple[str, ...] = (
     return spark.read.parquet(out).select("variant", "user_id", "track_id", "count")
 
 
-# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# --- Result statements in SQL (DuckDB, tables registered as views under their names) -----------
 # Each statement says what the job of the same name returns; the tests compare them.
 
 ALL_SPLITS_SQL = """

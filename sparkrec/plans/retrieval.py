@@ -58,7 +58,7 @@ def recommend_top_k(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame
 
 
 def exact_top_k(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
-    """Top 500 tracks for each test listener the model knows: the reference for approximate search."""
+    """Top 500 tracks for each test listener the model knows: the baseline for approximate search."""
     t = Tables(spark, base)
     return recommend_vectors(t.test(), t.user_vectors(), t.track_vectors(), k)
 
@@ -223,7 +223,7 @@ def popularity_baseline_map(spark: SparkSession, base: str, k: int = TOP_K) -> D
     return metrics.mean_average_precision(metrics.average_precision_from_hits(hits, relevant))
 
 
-# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# --- Result statements in SQL (DuckDB, tables registered as views under their names) -----------
 # Each statement says what the job of the same name returns; the tests compare them.
 
 def _as_double(col: str) -> str:

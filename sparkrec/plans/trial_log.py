@@ -45,7 +45,7 @@ def map_by_rank(spark: SparkSession, base: str) -> DataFrame:
     return trials.map_by_rank(merged(spark, base))
 
 
-# --- Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# --- Result statements in SQL (DuckDB, tables registered as views under their names) -----------
 
 MERGED_LOG_SQL = """
 SELECT * FROM tuning_trials

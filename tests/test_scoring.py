@@ -3,6 +3,7 @@ import pytest
 
 from sparkrec.operators import cells
 from sparkrec.operators.scoring import blocked_top_k
+from sparkrec.plans import retrieval
 
 
 def brute(users, items, k):
@@ -82,3 +83,13 @@ def test_candidate_floor_widens_the_probe(spark, vectors):
     exact = ranked(blocked_top_k(aug_users, aug_items, 30))
     everything = ranked(cells.search(aug_users, aug_items, index, 30, n_probe=1, min_candidates=len(items)))
     assert everything == exact
+
+
+def test_sweep_laws(spark, data_root):
+    rows = retrieval.ann_sweep(spark, f"{data_root}/sf0.01", grid=((8, (2, 4, 8)),), k=50).collect()
+    exact = [r for r in rows if r["n_cells"] == 1][0]
+    sweep = sorted((r for r in rows if r["n_cells"] == 8), key=lambda r: r["n_probe"])
+    assert exact["recall"] == 1.0
+    assert all(0.0 <= r["recall"] <= 1.0 for r in sweep)
+    assert [r["recall"] for r in sweep] == sorted(r["recall"] for r in sweep)
+    assert sweep[-1]["recall"] == 1.0 and sweep[-1]["map"] == pytest.approx(exact["map"], abs=1e-9)
