@@ -34,8 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session. Only when no folder is
-    configured (a bare local session, as in tests) a private temporary folder is
+    configured in a local session (as in tests) a private temporary folder is
     created and registered, so that ``checkpoint()`` and ALS checkpointing work.
+    On a cluster a missing setting is an error: a machine-local folder would not
+    be visible to executors.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -45,6 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; jobs write their "
+                               "checkpoints and outputs under it")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="sparkrec-ckpt-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
