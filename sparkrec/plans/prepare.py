@@ -137,6 +137,13 @@ def encode_skip_unknown(spark: SparkSession, base: str) -> DataFrame:
     return dictionary.encode(t.validation(), users, items)
 
 
+def encode_train(spark: SparkSession, base: str) -> DataFrame:
+    """The training triples as ``user_idx int, item_idx int, count bigint``, ready for fitting."""
+    t = Tables(spark, base)
+    users, items = fit_dictionaries(t.train())
+    return dictionary.encode(t.train(), users, items)
+
+
 def decode_ids(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     users, items = fit_dictionaries(t.train())
@@ -322,6 +329,10 @@ SELECT a.split, u.idx AS user_idx, i.idx AS item_idx, a."count" FROM a JOIN u US
 
 ENCODE_SPLITS_SQL = ENCODED_SPLITS_SQL
 
+ENCODE_TRAIN_SQL = f"""
+SELECT user_idx, item_idx, "count" FROM ({ENCODED_SPLITS_SQL}) e WHERE split = 'train'
+"""
+
 ENCODE_SKIP_UNKNOWN_SQL = f"""
 SELECT user_idx, item_idx, "count" FROM ({ENCODED_SPLITS_SQL}) e WHERE split = 'validation'
 """
