@@ -139,12 +139,39 @@ def _upsert_changes(changes_path: str):
     return write
 
 
-def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The counts table: for every pair the row of its latest batch."""
-    changes = spark.read.parquet(changes_path)
-    latest = F.max_by(F.struct("plays", "ms_played", "last_played_at"), F.col("batch_id"))
-    return (changes.groupBy("user_id", "track_id").agg(latest.alias("_c"))
-                   .select("user_id", "track_id", "_c.plays", "_c.ms_played", "_c.last_played_at"))
+COUNT_CHANGES_SCHEMA = ("user_id string, track_id string, plays bigint, ms_played bigint, "
+                        "last_played_at timestamp, batch_id bigint")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("plays", "ms_played", "last_played_at", "batch_id"), F.col("batch_id"))
+    return (rows.groupBy("user_id", "track_id").agg(latest.alias("_c"))
+                .select("user_id", "track_id", "_c.plays", "_c.ms_played", "_c.last_played_at", "_c.batch_id"))
+
+
+def _changes_since(spark: SparkSession, changes_path: str, snapshot: str | None) -> DataFrame:
+    """Snapshot rows plus the changelog batches written after the snapshot."""
+    changes = spark.read.schema(COUNT_CHANGES_SCHEMA).parquet(changes_path)
+    if snapshot is None:
+        return changes
+    base = spark.read.schema(COUNT_CHANGES_SCHEMA).parquet(snapshot)
+    upto = base.agg(F.max("batch_id")).first()[0]
+    return changes if upto is None else base.unionByName(changes.where(F.col("batch_id") > upto))
+
+
+def current_counts(spark: SparkSession, changes_path: str, snapshot: str | None = None) -> DataFrame:
+    """The counts table: for every pair the row of its latest batch.
+
+    With a ``snapshot`` from :func:`compact_counts`, only batches after it are
+    read from the changelog, so reads do not grow with the number of batches.
+    """
+    return _latest(_changes_since(spark, changes_path, snapshot)).drop("batch_id")
+
+
+def compact_counts(spark: SparkSession, changes_path: str, out: str, snapshot: str | None = None) -> str:
+    """Write the current counts, with the batch each row came from, as a new snapshot at ``out``."""
+    _latest(_changes_since(spark, changes_path, snapshot)).write.mode("errorifexists").parquet(out)
+    return out
 
 
 def running_counts(events: DataFrame, out: str) -> str:

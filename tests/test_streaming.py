@@ -33,6 +33,9 @@ def test_ingest_and_counts_resume_without_loss_or_doubles(spark, data_root, tmp_
     counts = streaming.current_counts(spark, changes)
     assert counts.exceptAll(plays.play_counts(want).select(*counts.columns)).count() == 0
     assert counts.agg(F.sum("plays")).first()[0] == want.count()
+    snapshot = streaming.compact_counts(spark, changes, str(tmp_path / "snapshot"))
+    compacted = streaming.current_counts(spark, changes, snapshot)
+    assert compacted.exceptAll(counts).count() == 0 and counts.exceptAll(compacted).count() == 0
 
 
 def test_replayed_batch_appends_nothing(spark, data_root, tmp_path):
