@@ -17,6 +17,11 @@ computes the block's score matrix with NumPy and keeps only each query's k best.
 
 Scores are dot products in double precision computed from the stored floats.
 Ties go to the smaller item id (binary order), also inside a block.
+
+Memory per Python worker stays bounded: an item block is at most
+``ITEM_BLOCK_BYTES`` of vectors, Arrow batches are capped by bytes
+(``spark.sql.execution.arrow.maxBytesPerBatch``), so a batch carries about one
+pair, and the score matrix is computed in chunks of ``SCORE_CHUNK_CELLS``.
 """
 
 from __future__ import annotations
