@@ -15,8 +15,9 @@ resumes where it stopped:
   per batch, rewritten on replay); the current table is the latest row of every
   pair.
 * hourly plays - over the clean event stream, events more than 2 hours late go
-  to a side table; the others are counted per track and UTC hour, and each hour
-  is emitted once, when the watermark has passed it. At the end of a bounded
+  to a side table; the others are counted per track and UTC hour by two chained
+  window aggregations (per listener, then per track), and each hour is emitted
+  once, when the watermark has passed it. At the end of a bounded
   input no later data can arrive, so the hours still open are closed by the
   same rules into their own folder.
 """
@@ -196,11 +197,18 @@ def _is_late() -> F.Column:
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Plays and distinct listeners per track and UTC hour of play."""
-    return (events.groupBy("track_id", F.window("played_at", "1 hour").alias("_w"))
-                  .agg(F.count(F.lit(1)).alias("plays"),
-                       F.size(F.collect_set("user_id")).cast("bigint").alias("listeners"))
-                  .select("track_id", F.col("_w.start").alias("window_start"), "plays", "listeners"))
+    """Plays and distinct listeners per track and UTC hour of play.
+
+    Two chained window aggregations: plays per (track, listener, hour), then per
+    (track, hour) their sum and their number. State holds counts only, never a
+    set of listeners, so a hit track's busy hour stays small. The same
+    expression serves streams (append mode, each hour emitted once) and batches.
+    """
+    per_listener = (events.groupBy("track_id", "user_id", F.window("played_at", "1 hour").alias("_w"))
+                          .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_listener.groupBy("track_id", F.window(F.window_time("_w"), "1 hour").alias("_h"))
+                        .agg(F.sum("_n").cast("bigint").alias("plays"), F.count(F.lit(1)).alias("listeners"))
+                        .select("track_id", F.col("_h.start").alias("window_start"), "plays", "listeners"))
 
 
 HOURS_SCHEMA = "track_id string, window_start timestamp, plays bigint, listeners bigint"
