@@ -54,7 +54,9 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     optionally ``item_cell``. Without cells every query meets every item.
 
     Returns ``query_id, pos int, item_id, score double`` and, with
-    ``with_distance``, ``distance double`` (1 - cosine similarity).
+    ``with_distance``, ``distance double`` (1 - cosine similarity). Ids are
+    handled as strings: they come back as strings and ties follow their binary
+    string order.
     """
     spark = queries.sparkSession
     q = queries.select(F.col(query_id).cast("string").alias("_qid"), F.col("features").alias("_f"),
