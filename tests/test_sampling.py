@@ -40,3 +40,11 @@ def test_sample_keeps_hit_track_share(spark, data_root):
     n = train.where(F.col("track_id") == hit).count()
     kept = sampling.sample_rows(train).where(F.col("track_id") == hit).count()
     assert abs(kept - 0.05 * n) <= 4 * math.sqrt(0.05 * 0.95 * n)
+
+
+def test_spark_sample_method_is_a_subset(spark, data_root):
+    train = Tables(spark, f"{data_root}/sf0.01").train()
+    drawn = sampling.sample_rows(train, 0.05, 1, method="sample")
+    assert drawn.exceptAll(train).count() == 0
+    n = train.count()
+    assert abs(drawn.count() - 0.05 * n) <= 4 * math.sqrt(0.05 * 0.95 * n)
