@@ -2,10 +2,11 @@
 
 A model folder holds plain Parquet tables, so any Spark job can read it:
 
-* ``user_factors``, ``item_factors`` - ``idx int, features array<float>``
+* ``als`` - the fitted Spark ``ALSModel`` (its factors keyed by index), when the
+  model came from a fit; otherwise ``user_factors`` and ``item_factors``,
+  ``idx int, features array<float>``
 * ``user_dictionary``, ``item_dictionary`` - ``id string, idx int, freq bigint``
-* ``als`` - the fitted Spark ``ALSModel``, when the model came from a fit
-* ``meta`` - one row: ``rank int, has_als boolean``
+* ``meta`` - one row: ``rank int, has_als boolean``, written last
 
 Factors are keyed by dense index and decoded by joining the dictionaries, so
 results can always be reported with raw ids. Floats round-trip bit for bit.
@@ -61,17 +62,25 @@ class FactorModel:
         return (self.factors("user").select(F.lit("user").alias("side"), "id", "features")
                 .unionByName(self.factors("item").select(F.lit("item").alias("side"), "id", "features")))
 
-    def save(self, path: str, overwrite: bool = True) -> str:
+    def save(self, path: str, overwrite: bool = True, keep_dictionaries: bool = False) -> str:
+        """Write the model folder; ``meta`` goes last, so a folder with it is complete.
+
+        ``keep_dictionaries`` leaves dictionaries already committed at ``path`` in
+        place: models of one search share them, and rewriting a large listener
+        dictionary for every improved trial would be wasted work.
+        """
         mode = "overwrite" if overwrite else "errorifexists"
         path = path.rstrip("/")
-        self.user_factors_idx.write.mode(mode).parquet(f"{path}/user_factors")
-        self.item_factors_idx.write.mode(mode).parquet(f"{path}/item_factors")
-        self.user_dictionary.write.mode(mode).parquet(f"{path}/user_dictionary")
-        self.item_dictionary.write.mode(mode).parquet(f"{path}/item_dictionary")
+        spark = self.user_factors_idx.sparkSession
         if self.als is not None:
             writer = self.als.write()
             (writer.overwrite() if overwrite else writer).save(f"{path}/als")
-        spark = self.user_factors_idx.sparkSession
+        else:
+            self.user_factors_idx.write.mode(mode).parquet(f"{path}/user_factors")
+            self.item_factors_idx.write.mode(mode).parquet(f"{path}/item_factors")
+        for name, table in (("user_dictionary", self.user_dictionary), ("item_dictionary", self.item_dictionary)):
+            if not (keep_dictionaries and committed(spark, f"{path}/{name}")):
+                table.write.mode(mode).parquet(f"{path}/{name}")
         meta = spark.createDataFrame([(self.rank, self.als is not None)], "rank int, has_als boolean")
         meta.coalesce(1).write.mode(mode).parquet(f"{path}/meta")
         return path
@@ -85,7 +94,9 @@ class FactorModel:
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         path = path.rstrip("/")
         meta = spark.read.parquet(f"{path}/meta").first()
-        als = ALSModel.load(f"{path}/als") if meta["has_als"] else None
+        users = spark.read.parquet(f"{path}/user_dictionary")
+        items = spark.read.parquet(f"{path}/item_dictionary")
+        if meta["has_als"]:
+            return cls.from_als(ALSModel.load(f"{path}/als"), users, items)
         return cls(spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors"),
-                   spark.read.parquet(f"{path}/user_dictionary"), spark.read.parquet(f"{path}/item_dictionary"),
-                   als, meta["rank"])
+                   users, items, None, meta["rank"])
