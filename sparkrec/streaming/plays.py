@@ -254,6 +254,4 @@ def stream_hourly_track_plays(spark: SparkSession, base: str, out: str | None =
     clean, _ = ingest(feed_stream(spark, base), f"{out}/ingest")
     hours, _, query = hourly_plays(clean_stream(spark, clean), f"{out}/hourly")
     emitted = spark.read.schema(HOURS_SCHEMA).parquet(hours)
-    closed = close_open_hours(read_clean(spark, clean), emitted, watermark_of(query))
-    closed.write.mode("errorifexists").parquet(f"{out}/closed")
-    return emitted.unionByName(spark.read.schema(HOURS_SCHEMA).parquet(f"{out}/closed"))
+    return emitted.unionByName(close_open_hours(read_clean(spark, clean), emitted, watermark_of(query)))
