@@ -111,12 +111,15 @@ def test_truth(test: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame
 def evaluate_model(spark: SparkSession, base: str, k: int = TOP_K, model_dir: str | None = None) -> DataFrame:
     """MAP at 500 of a saved factor model on the test triples.
 
-    The model (the exported vectors) is saved with its dictionaries, loaded back,
-    and every test listener it knows is scored against the tracks it knows.
+    A complete model already saved at ``model_dir`` is scored as it is.
+    Otherwise the exported vectors are saved there (or to a fresh folder) with
+    their dictionaries and loaded back. Every test listener the model knows is
+    scored against the tracks it knows.
     """
     t = Tables(spark, base)
-    path = FactorModel.from_vectors(t.user_vectors(), t.track_vectors()).save(
-        model_dir or new_work_dir(spark, "model"), overwrite=True)
+    path = model_dir or new_work_dir(spark, "model")
+    if not FactorModel.exists(spark, path):
+        FactorModel.from_vectors(t.user_vectors(), t.track_vectors()).save(path)
     model = FactorModel.load(spark, path)
     users = model.factors("user").withColumnRenamed("id", "user_id")
     items = model.factors("item").withColumnRenamed("id", "track_id")

@@ -62,9 +62,11 @@ class FactorModel:
         return (self.factors("user").select(F.lit("user").alias("side"), "id", "features")
                 .unionByName(self.factors("item").select(F.lit("item").alias("side"), "id", "features")))
 
-    def save(self, path: str, overwrite: bool = True, keep_dictionaries: bool = False) -> str:
+    def save(self, path: str, overwrite: bool = False, keep_dictionaries: bool = False) -> str:
         """Write the model folder; ``meta`` goes last, so a folder with it is complete.
 
+        An existing model at ``path`` is replaced only when ``overwrite`` is set.
+
         ``keep_dictionaries`` leaves dictionaries already committed at ``path`` in
         place: models of one search share them, and rewriting a large listener
         dictionary for every improved trial would be wasted work.

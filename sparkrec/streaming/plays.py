@@ -97,6 +97,7 @@ def _append_new_events(clean_path: str):
             return  # a replay of a batch whose rows are already stored
         new = batch.where(F.col("_first") == F.col("_last")).select(
             *[F.col(f"_e.{c}").alias(c) for c in plays.PLAY_COLS])
+        # Only an unfinished attempt of this same batch can be in the way; it is replaced.
         new.write.mode("overwrite").parquet(target)
     return write
 
@@ -135,8 +136,12 @@ def clean_stream(spark: SparkSession, clean: str) -> DataFrame:
 
 def _upsert_changes(changes_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{changes_path}/batch_id={int(batch_id)}"
+        if committed(batch.sparkSession, target):
+            return  # a replay of a batch whose changes are already stored
+        # Only an unfinished attempt of this same batch can be in the way; it is replaced.
         (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{changes_path}/batch_id={int(batch_id)}"))
+              .write.mode("overwrite").parquet(target))
     return write
 
 
