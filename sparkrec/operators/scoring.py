@@ -30,6 +30,7 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkrec.operators.kernels import block_scorer
 from sparkrec.operators.sizing import DEFAULT_BROADCAST_BYTES
@@ -51,7 +52,8 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
 
     ``queries``: ``query_id``, ``features`` and optionally ``query_cell`` (a query
     may appear once per probed cell). ``items``: ``item_id``, ``features`` and
-    optionally ``item_cell``. Without cells every query meets every item.
+    optionally ``item_cell``. Without cells every query meets every item. Query
+    ids are expected to be distinct within a cell.
 
     Returns ``query_id, pos int, item_id, score double`` and, with
     ``with_distance``, ``distance double`` (1 - cosine similarity). Ids are
@@ -59,6 +61,8 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     string order.
     """
     spark = queries.sparkSession
+    element = items.schema["features"].dataType.elementType
+    element_bytes = 8 if isinstance(element, T.DoubleType) else 4
     q = queries.select(F.col(query_id).cast("string").alias("_qid"), F.col("features").alias("_f"),
                        (F.col(query_cell) if query_cell else F.lit(0)).cast("int").alias("_cell"))
     i = items.select(F.col(item_id).cast("string").alias("_iid"), F.col("features").alias("_f"),
@@ -78,7 +82,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     plan_rows, item_bytes, single_block = [], 0, True
     cores = spark.sparkContext.defaultParallelism
     for row in stats:
-        vec_bytes = max(1, int(row["_dim"] or 0)) * 4 + 64
+        vec_bytes = max(1, int(row["_dim"] or 0)) * element_bytes + 64
         n_ib = max(1, math.ceil(row["_ni"] * vec_bytes / item_block_bytes))
         # Bounded blocks, but at least one per core while each keeps a useful size.
         spread = min(cores, math.ceil(row["_nq"] / MIN_QUERY_BLOCK_ROWS)) if len(stats) == 1 else 1
