@@ -37,7 +37,11 @@ def _unpack(block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def top_k_in_block(q_ids, Q, i_ids, I, k: int, with_distance: bool):
-    """Top-k items per query for one pair of blocks; yields Arrow columns."""
+    """Top-k items per query for one pair of blocks.
+
+    Returns lists of per-query pieces: query ids, positions, item ids, dot
+    products and (with ``with_distance``) cosine distances, NaN where undefined.
+    """
     order = np.argsort(i_ids, kind="stable")
     i_ids, I = i_ids[order], I[order]
     n_items = len(i_ids)
@@ -57,7 +61,7 @@ def top_k_in_block(q_ids, Q, i_ids, I, k: int, with_distance: bool):
             s = S[r]
             cand = np.flatnonzero(s >= cuts[r]) if kk < n_items else np.arange(n_items)
             top = cand[np.lexsort((cand, -s[cand]))[:kk]]
-            out_q.extend([q_ids[start + r]] * kk)
+            out_q.append(np.repeat(q_ids[start + r:start + r + 1], kk))
             out_pos.append(np.arange(1, kk + 1, dtype=np.int32))
             out_i.append(i_ids[top])
             out_dot.append(s[top])
@@ -83,10 +87,13 @@ def block_scorer(k: int, with_distance: bool):
                 if not q:
                     continue
                 dot_all = np.concatenate(dot)
-                dist_col = (pa.array(np.concatenate(dist), mask=np.isnan(np.concatenate(dist)))
-                            if with_distance else pa.nulls(len(q), pa.float64()))
+                if with_distance:
+                    dist_all = np.concatenate(dist)
+                    dist_col = pa.array(dist_all, mask=np.isnan(dist_all))
+                else:
+                    dist_col = pa.nulls(len(dot_all), pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(q, pa.string()), pa.array(np.concatenate(pos)),
+                    [pa.array(np.concatenate(q).tolist(), pa.string()), pa.array(np.concatenate(pos)),
                      pa.array(np.concatenate(iid).tolist(), pa.string()), pa.array(dot_all), dist_col],
                     schema=schema)
 
@@ -120,5 +127,4 @@ def nearest_cells(centroids: np.ndarray, n_probe: int, sizes: np.ndarray | None
     return nearest
 
 
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
