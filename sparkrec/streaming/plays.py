@@ -248,8 +248,8 @@ def close_open_hours(events: DataFrame, emitted: DataFrame, watermark: str | Non
     events = events.where(~_is_late())
     if watermark:
         reached = datetime.fromisoformat(watermark.replace("Z", "+00:00"))
-        start = F.date_trunc("hour", F.lit(reached) - F.expr("INTERVAL 1 HOUR"))
-        events = events.where(F.col("played_at") >= start)
+        hour_before = (int(reached.timestamp()) // 3600 - 1) * 3600  # UTC hour start, zone-free
+        events = events.where(F.col("played_at") >= F.timestamp_seconds(F.lit(hour_before)))
     counted = hourly_counts(events)
     return counted.join(emitted.select("track_id", "window_start"), ["track_id", "window_start"], "left_anti")
 
