@@ -1,9 +1,11 @@
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from sparkrec.operators import trials
 from sparkrec.plans import tuning
+from sparkrec.plans.trial_log import upsert_log
 from sparkrec.sources.models import FactorModel
 
 
@@ -63,3 +65,21 @@ def test_best_model_is_scored_on_test(spark, data_root):
     assert len(out) == 1
     row = out[0]
     assert 0.0 <= row["test_map"] <= 1.0 and row["test_users"] > 0 and row["trial"] in (0, 1)
+
+
+def test_trial_log_upsert_keeps_latest(spark, tmp_path):
+    schema = ("run_name string, trial int, variant string, rank int, reg_param double, alpha double, max_iter int, "
+              "map double, seconds double, finished_at timestamp")
+    t0 = dt.datetime(2026, 1, 1)
+    first = spark.createDataFrame([("r", 0, "raw", 10, 0.1, 1.0, 10, 0.01, 5.0, t0),
+                                   ("r", 1, "raw", 20, 0.1, 1.0, 10, None, None, t0)], schema)
+    upsert_log(spark, first, None, str(tmp_path / "v1"))
+    again = spark.createDataFrame([("r", 1, "raw", 20, 0.1, 1.0, 10, 0.03, 6.0, t0 + dt.timedelta(hours=1))], schema)
+    merged = upsert_log(spark, again, str(tmp_path / "v1"), str(tmp_path / "v2")).orderBy("trial").collect()
+    assert [(r["trial"], r["map"]) for r in merged] == [(0, 0.01), (1, 0.03)]
+
+
+def test_tuning_on_downsampled_training(spark, data_root):
+    out = tuning.tuned_model_test_map(spark, f"{data_root}/sf0.01", candidates=(tuning.Candidate(4, 0.1, 1.0, 3),),
+                                      fraction=0.05).first()
+    assert 0.0 <= out["test_map"] <= 1.0 and out["trial"] == 0
