@@ -17,11 +17,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from sparkrec.functions.vectors import augment_item, augment_query, norm
 from sparkrec.operators.kernels import nearest_cells
 from sparkrec.operators.scoring import blocked_top_k
+from sparkrec.session import checkpoint_root
+from sparkrec.sources.writers import committed
 
 
 def max_norm(items: DataFrame) -> float:
@@ -92,6 +93,18 @@ def build_index(aug_items: DataFrame, n_cells: int, seed: int = 1, item: str = "
     return CellIndex(centroids, cells, item)
 
 
+def fingerprint(items: DataFrame, item: str = "track_id") -> str:
+    """A content key of an item table: row count and XOR of row hashes (one aggregate pass)."""
+    row = items.agg(F.count(F.lit(1)).alias("n"),
+                    F.bit_xor(F.xxhash64(F.col(item), F.col("features"))).alias("h")).first()
+    return f"{int(row['n'])}-{(int(row['h'] or 0)) & ((1 << 64) - 1):016x}"
+
+
+def index_folder(spark, items: DataFrame, item: str = "track_id") -> str:
+    """The shared folder for indexes over this item table, under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/sparkrec-index/{fingerprint(items, item)}"
+
+
 def load_or_build_index(aug_items: DataFrame, n_cells: int, folder: str, seed: int = 1,
                         item: str = "track_id") -> tuple[CellIndex, bool]:
     """Reuse the index saved for this cell count and seed, else build and save it.
@@ -100,12 +113,11 @@ def load_or_build_index(aug_items: DataFrame, n_cells: int, folder: str, seed: i
     """
     spark = aug_items.sparkSession
     path = f"{folder.rstrip('/')}/cells-{int(n_cells)}-seed-{int(seed)}"
-    try:
+    if committed(spark, f"{path}/cells") and committed(spark, f"{path}/centroids"):
         return CellIndex.load(spark, path, item), False
-    except AnalysisException:
-        index = build_index(aug_items, n_cells, seed, item)
-        index.save(path)
-        return CellIndex.load(spark, path, item), True
+    # Only an unfinished build of this same index can be in the way; it is replaced.
+    build_index(aug_items, n_cells, seed, item).save(path)
+    return CellIndex.load(spark, path, item), True
 
 
 def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: str = "user_id",

@@ -145,9 +145,15 @@ def ann_queries(test: DataFrame, user_vectors: DataFrame) -> DataFrame:
 
 def ann_index(spark: SparkSession, base: str, n_cells: int = DEFAULT_CELLS, seed: int = 1,
               folder: str | None = None) -> DataFrame:
-    """``track_id, cell`` of the cosine cell index over augmented track vectors."""
-    aug = cells.augment_items(Tables(spark, base).track_vectors())
-    index, _ = cells.load_or_build_index(aug, n_cells, folder or new_work_dir(spark, "ann-index"), seed)
+    """``track_id, cell`` of the cosine cell index over augmented track vectors.
+
+    Indexes are kept in a shared folder keyed by the content of the track
+    vectors, so an index is built once per cell count and seed and rebuilt only
+    when those or the vectors change.
+    """
+    vectors = Tables(spark, base).track_vectors()
+    aug = cells.augment_items(vectors)
+    index, _ = cells.load_or_build_index(aug, n_cells, folder or cells.index_folder(spark, vectors), seed)
     return index.cells.select("track_id", "cell")
 
 
@@ -159,8 +165,9 @@ def ann_top_k(spark: SparkSession, base: str, n_cells: int = DEFAULT_CELLS, n_pr
     ``2 k`` tracks are candidates, so small catalogues are searched in full.
     """
     t = Tables(spark, base)
-    aug = cells.augment_items(t.track_vectors())
-    index, _ = cells.load_or_build_index(aug, n_cells, folder or new_work_dir(spark, "ann-index"), seed)
+    vectors = t.track_vectors()
+    aug = cells.augment_items(vectors)
+    index, _ = cells.load_or_build_index(aug, n_cells, folder or cells.index_folder(spark, vectors), seed)
     found = cells.search(ann_queries(t.test(), t.user_vectors()), aug, index, k, n_probe,
                          min_candidates=CANDIDATES_PER_RESULT * k)
     return found.select("user_id", "pos", "track_id", "distance")
