@@ -83,3 +83,11 @@ def test_tuning_on_downsampled_training(spark, data_root):
     out = tuning.tuned_model_test_map(spark, f"{data_root}/sf0.01", candidates=(tuning.Candidate(4, 0.1, 1.0, 3),),
                                       fraction=0.05).first()
     assert 0.0 <= out["test_map"] <= 1.0 and out["trial"] == 0
+
+
+def test_variant_places_break_ties_by_name(spark):
+    rows = [("raw", 90, 4.0, 30.0, 0.02, 1.0), ("drop1", 90, 4.0, 30.0, 0.03, 1.0), ("log2", 90, 4.0, 30.0, 0.02, 1.0)]
+    df = spark.createDataFrame(rows, "variant string, rank int, reg_param double, alpha double, map double, "
+                                     "seconds double")
+    got = {r["variant"]: r["place"] for r in tuning.place_variants(df).collect()}
+    assert got == {"drop1": 1, "log2": 2, "raw": 3}
