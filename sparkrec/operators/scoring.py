@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from sparkrec.operators.kernels import block_scorer
 from sparkrec.operators.sizing import DEFAULT_BROADCAST_BYTES
+from sparkrec.session import checkpoint_root
 
 # Default bounds: bytes of item vectors per block and queries per block.
 ITEM_BLOCK_BYTES = 64 * 1024 * 1024
@@ -63,8 +64,11 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     spark = queries.sparkSession
     element = items.schema["features"].dataType.elementType
     element_bytes = 8 if isinstance(element, T.DoubleType) else 4
+    # The queries feed both the per-cell statistics and the blocks; a checkpoint in the
+    # shared folder computes them once (a join or a probing step upstream is not re-run).
+    checkpoint_root(spark)
     q = queries.select(F.col(query_id).cast("string").alias("_qid"), F.col("features").alias("_f"),
-                       (F.col(query_cell) if query_cell else F.lit(0)).cast("int").alias("_cell"))
+                       (F.col(query_cell) if query_cell else F.lit(0)).cast("int").alias("_cell")).checkpoint()
     i = items.select(F.col(item_id).cast("string").alias("_iid"), F.col("features").alias("_f"),
                      (F.col(item_cell) if item_cell else F.lit(0)).cast("int").alias("_cell"))
 
