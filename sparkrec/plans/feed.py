@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.operators import plays
-from sparkrec.session import new_work_dir
+from sparkrec.session import checkpoint_root, new_work_dir
 from sparkrec.sources.tables import Tables
 
 
@@ -34,6 +34,9 @@ def merge_plays(spark: SparkSession, triples: str, ledger: str | None, feed: Dat
     events = plays.clean_events(feed)
     if ledger is not None:
         events = events.join(spark.read.parquet(ledger), "event_id", "left_anti")
+    # Counted plays and the ledger both come from these events: clean the feed once.
+    checkpoint_root(spark)
+    events = events.checkpoint()
     new = events.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays"))
     old = spark.read.parquet(triples)
     merged = old.join(new, ["user_id", "track_id"], "full_outer").select(
