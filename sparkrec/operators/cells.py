@@ -55,10 +55,6 @@ class CellIndex:
         self.cells = cells          # item, cell int
         self.item = item
 
-    @property
-    def n_cells(self) -> int:
-        return self.centroids.count()
-
     def centroid_matrix(self) -> np.ndarray:
         """Centroids on the driver: n_cells rows, bounded by the index setting."""
         rows = self.centroids.orderBy("cell").collect()

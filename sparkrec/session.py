@@ -60,6 +60,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return f"{root}/sparkrec-work/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
