@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +81,35 @@ def test_hash_sample_is_fixed_by_row_and_seed(spark):
     assert a != b
     doubled = df.unionByName(df)
     assert doubled.where(cond).count() == 2 * len(a)
+
+
+def python_ap(predicted, relevant):
+    truth = set(relevant)
+    if not truth:
+        return 0.0
+    hits, total = 0, 0.0
+    for pos, x in enumerate(predicted, start=1):
+        if x in truth:
+            hits += 1
+            total += hits / pos
+    return total / len(truth)
+
+
+def test_average_precision_on_random_cases(spark):
+    rng = random.Random(11)
+    cases = []
+    for i in range(400):
+        predicted = rng.sample(range(60), rng.randint(0, 30))
+        relevant = [rng.randrange(60) for _ in range(rng.randint(0, 12))]
+        cases.append((i, predicted, relevant))
+    df = spark.createDataFrame(cases, "i int, p array<int>, t array<int>")
+    expr = {r["i"]: r["ap"] for r in df.select("i", average_precision(F.col("p"), F.col("t")).alias("ap")).collect()}
+    ranked = spark.createDataFrame([(i, pos + 1, x) for i, p, _ in cases for pos, x in enumerate(p)],
+                                   "user_id int, pos int, track_id int")
+    relevant = spark.createDataFrame(sorted({(i, x) for i, _, t in cases for x in t}), "user_id int, track_id int")
+    long_form = {r["user_id"]: r["ap"] for r in average_precision_long(ranked, relevant).collect()}
+    for i, p, t in cases:
+        want = python_ap(p, t)
+        assert expr[i] == pytest.approx(want, abs=1e-12)
+        if t:
+            assert long_form[i] == pytest.approx(want, abs=1e-12)
