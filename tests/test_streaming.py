@@ -58,3 +58,24 @@ def test_merging_the_same_feed_twice_adds_nothing(spark, data_root, tmp_path):
     once, ledger = feed.merge_plays(spark, f"{root}/v0", None, log, f"{root}/v1", f"{root}/l1")
     twice, _ = feed.merge_plays(spark, f"{root}/v1", f"{root}/l1", log, f"{root}/v2", f"{root}/l2")
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_hourly_plays_resume_after_a_stop(spark, data_root, tmp_path):
+    feed_dir = tmp_path / "feed"
+    first, second = split_feed(data_root, feed_dir)
+    out = str(tmp_path / "hourly")
+    pq.write_table(first, str(feed_dir / "part-0.parquet"))
+    clean, _ = streaming.ingest(streaming.play_stream(spark, str(feed_dir)), f"{out}/ingest")
+    streaming.hourly_plays(streaming.clean_stream(spark, clean), f"{out}/hourly")
+    pq.write_table(second, str(feed_dir / "part-1.parquet"))
+    clean, _ = streaming.ingest(streaming.play_stream(spark, str(feed_dir)), f"{out}/ingest")
+    hours, late, query = streaming.hourly_plays(streaming.clean_stream(spark, clean), f"{out}/hourly")
+    emitted = spark.read.schema(streaming.HOURS_SCHEMA).parquet(hours)
+    got = emitted.unionByName(streaming.close_open_hours(streaming.read_clean(spark, clean), emitted,
+                                                         streaming.watermark_of(query)))
+    assert got.count() == got.select("track_id", "window_start").distinct().count()
+    events = plays.clean_events(spark.read.parquet(str(feed_dir)))
+    on_time = events.where(plays.delay_seconds(F.col("ingested_at"), F.col("played_at")) <= 7200)
+    want = streaming.hourly_counts(on_time)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(late).select("event_id").distinct().count() == events.count() - on_time.count()
