@@ -91,3 +91,10 @@ def test_variant_places_break_ties_by_name(spark):
                                      "seconds double")
     got = {r["variant"]: r["place"] for r in tuning.place_variants(df).collect()}
     assert got == {"drop1": 1, "log2": 2, "raw": 3}
+
+
+def test_log_uniform_regularisation_draws():
+    cands = tuning.random_candidates(200, seed=2, reg_draw="log_uniform")
+    regs = [c.reg_param for c in cands]
+    assert all(1e-4 <= r < 7.0 for r in regs)
+    assert min(regs) < 1e-3 and max(regs) > 1.0
