@@ -39,3 +39,17 @@ def test_clustered_write_puts_each_listener_in_one_file(spark, data_root, tmp_pa
     per_user = written.groupBy("user_id").agg(F.count_distinct("f").alias("files")).collect()
     assert {r["files"] for r in per_user} == {1}
     assert written.count() == train.count()
+
+
+def test_feed_and_vector_schemas_are_checked(spark, tmp_path):
+    folder = tmp_path / "tables"
+    spark.createDataFrame([(1, "u", "t", "2026-06-01", 5, "app", "2026-06-01")],
+                          "event_id bigint, user_id string, track_id string, played_at string, ms_played bigint, "
+                          "source string, ingested_at string").write.parquet(str(folder / "play_log.parquet"))
+    spark.createDataFrame([("u", ["a"])], "user_id string, features array<string>").write.parquet(
+        str(folder / "user_vectors.parquet"))
+    tables = Tables(spark, str(folder))
+    with pytest.raises(SchemaError, match="'played_at'"):
+        tables.plays()
+    with pytest.raises(SchemaError, match="'features'"):
+        tables.user_vectors()
