@@ -16,7 +16,7 @@ from sparkrec.functions.vectors import squared_norm
 from sparkrec.operators import cells, metrics
 from sparkrec.operators.scoring import blocked_top_k, pack_ranked
 from sparkrec.plans.reports import most_popular
-from sparkrec.session import new_work_dir
+from sparkrec.session import checkpoint_root, new_work_dir
 from sparkrec.sources.models import FactorModel
 from sparkrec.sources.tables import Tables
 
@@ -123,7 +123,9 @@ def evaluate_model(spark: SparkSession, base: str, k: int = TOP_K, model_dir: st
     model = FactorModel.load(spark, path)
     users = model.factors("user").withColumnRenamed("id", "user_id")
     items = model.factors("item").withColumnRenamed("id", "track_id")
-    relevant = test_truth(t.test(), users, items)
+    # The relevant pairs feed the queries, the hits and the truth sizes: compute them once.
+    checkpoint_root(spark)
+    relevant = test_truth(t.test(), users, items).checkpoint()
     queries = relevant.select("user_id").distinct().join(users, "user_id")
     ranked = blocked_top_k(queries, items, k)
     return metrics.mean_average_precision(metrics.average_precision_long(ranked, relevant))
