@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sparkrec.session import new_work_dir
 
@@ -36,7 +37,7 @@ def map_texts(df: DataFrame, start: Callable[[], Callable[[list[str]], Iterable]
     """
     narrow = df.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = narrow.schema[0].dataType.simpleString()
-    columns = [id_col, *(part.split()[0] for part in schema.split(", "))]
+    fields = to_arrow_schema(df.sparkSession.createDataFrame([], f"`{id_col}` {id_type}, {schema}").schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = start()
@@ -47,9 +48,10 @@ def map_texts(df: DataFrame, start: Callable[[], Callable[[list[str]], Iterable]
                 rows = [row for x in made for row in x] if several else made
                 if rows:
                     ids = batch.column(0).take(pa.array(np.repeat(np.arange(at, at + len(made)), counts)))
-                    yield pa.RecordBatch.from_arrays([ids, *map(pa.array, zip(*rows))], columns)
+                    values = [pa.array(column, field.type) for column, field in zip(zip(*rows), list(fields)[1:])]
+                    yield pa.RecordBatch.from_arrays([ids.cast(fields[0].type), *values], schema=fields)
 
-    return narrow.mapInArrow(run, f"{id_col} {id_type}, {schema}")
+    return narrow.mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
 
 
 def groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
