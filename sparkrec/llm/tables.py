@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType
 
 from sparkrec.session import new_work_dir
 
@@ -54,12 +56,25 @@ def map_texts(df: DataFrame, start: Callable[[], Callable[[list[str]], Iterable]
     return narrow.mapInArrow(run, f"`{id_col}` {id_type}, {schema}")
 
 
-def groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Groups of neighbouring texts with the position of the first."""
-    group, chars = [], 0
-    for i, text in enumerate(texts):
-        group.append(text.as_py())
+def groups(texts: Iterable) -> Iterator[tuple[int, list[str]]]:
+    """Groups of neighbouring texts (Arrow or plain strings) with the position of the first."""
+    group, chars, first = [], 0, 0
+    for text in texts:
+        group.append(text if isinstance(text, str) else text.as_py())
         chars += len(group[-1])
-        if i == len(texts) - 1 or len(group) >= GROUP_ROWS or chars >= GROUP_CHARS:
-            yield i + 1 - len(group), group
-            group, chars = [], 0
+        if len(group) >= GROUP_ROWS or chars >= GROUP_CHARS:
+            yield first, group
+            group, chars, first = [], 0, first + len(group)
+    if group:
+        yield first, group
+
+
+def text_column(start: Callable[[], Callable[[list[str]], Iterable[float]]], text_col: str = "text") -> Column:
+    """What such a function makes of the text as a column of doubles, for filters that keep all other columns."""
+    @F.pandas_udf(DoubleType())
+    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        function = start()
+        for batch in batches:
+            yield pd.Series([x for _, group in groups(batch) for x in function(group)], dtype="float64")
+
+    return column(F.coalesce(F.col(text_col), F.lit("")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.chunks import Memo
 from sparkrec.llm.labelled import fit_logistic, held_out, labelled_sample, probability
-from sparkrec.llm.tables import map_texts, read
+from sparkrec.llm.tables import map_texts, read, text_column
 
 #: At most so many labelled documents are learnt from.
 SAMPLE = 12_000
@@ -169,6 +169,15 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     return map_texts(df, start, f"score double, words int, {passages}", id_col, text_col)
 
 
+def toxicity_column(model: ToxicityModel, text_col: str = "text") -> Column:
+    """The same probability as a column, to filter a table by."""
+    def start():
+        scores_of = word_scorer(model)
+        return lambda texts: (model.probability([x for _, _, x in segments(s)], len(s)) for s in scores_of(texts))
+
+    return text_column(start, text_col)
+
+
 def toxicity_model(spark: SparkSession, folder: str, held: Column | None = None) -> ToxicityModel:
     held = held_out(4, 2) if held is None else held
     return fit_toxicity(labelled_sample(spark, folder, "toxic", held, SAMPLE))
