@@ -64,7 +64,7 @@ def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
                 ids[i] = np.array(tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
-    known_parts, memo = Memo(make_parts, 300_000), Memo(make)
+    known_parts, memo = Memo(make_parts), Memo(make)
     return lambda texts: [b"".join(ids) for ids in memo.results([t.replace("\n", " ").split(" ") for t in texts])]
 
 

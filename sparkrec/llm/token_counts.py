@@ -116,7 +116,7 @@ def prefix_counter(path: str) -> Callable[[list[str]], list[bytes]]:
         """The first two characters of a contraction like 're are two words as long as the third is missing."""
         return np.array([1, 1, np.frombuffer(steps, "<i2").sum() - 2], "<i2").tobytes()
 
-    known_words = Memo(make_words, 300_000)
+    known_words = Memo(make_words)
 
     def make(chunks: list[str]) -> list[bytes]:
         texts = [whole(c) for c in chunks]
