@@ -34,7 +34,8 @@ def variants(lines: DataFrame) -> DataFrame:
     Adds ``at``, the deleted character's position or 0 for none, and ``variant``; drops ``line``.
     """
     others = [c for c in lines.columns if c != "line"]
-    characters = lines.select(*others, F.posexplode(F.split("line", "")).alias("before", "character"))
+    whole = lines.repartition("id")  # deals out lines rather than, for the windows below, characters
+    characters = whole.select(*others, F.posexplode(F.split("line", "")).alias("before", "character"))
     at = F.col("before") + 1
     characters = characters.where("character != ''").select(
         *others, at.alias("at"), F.xxhash64("character", at).alias("here"), F.xxhash64("character", "before").alias("moved"))
