@@ -48,7 +48,7 @@ def shard(df: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "t
     rows = rows.withColumn("bundle", F.coalesce(F.when(F.col("parts").isNotNull(), part),
                                                 F.pmod("group", F.lit(BUNDLES)).cast("string")))
     bundles = rows.withColumn("rows", F.lit(1)).groupBy("bundle").agg(*(F.sum(c).alias(c) for c in SIZES))
-    bundles = bundles.orderBy("bundle").toPandas()
+    bundles = bundles.orderBy("bundle").toArrow().to_pandas()
     bundles["shard"] = place(bundles[SIZES].to_numpy(float), shards)
     places = df.sparkSession.createDataFrame(bundles[["bundle", "shard"]], "bundle string, shard int")
     placed = rows.join(F.broadcast(places), "bundle").withColumn("part", F.spark_partition_id())

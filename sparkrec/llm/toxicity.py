@@ -111,7 +111,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     starts = words.where(F.length("word") >= SHORTEST).select("own", "toxic", "n", F.explode(starts).alias("start"))
     own = lambda c: F.sum(F.when(F.col("own"), F.lit(0)).otherwise(F.col(c)))
     counts = starts.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"), own("toxic").alias("toxic_2"), own("n").alias("n_2"))
-    counts = counts.where(F.col("n") >= LEAST).toPandas().astype({c: "int64" for c in ("toxic", "n", "toxic_2", "n_2")})
+    counts = counts.where(F.col("n") >= LEAST).toArrow().to_pandas().astype({c: "int64" for c in ("toxic", "n", "toxic_2", "n_2")})
 
     model = ToxicityModel(log_odds(counts[["start", "toxic_2", "n_2"]].set_axis(["start", "toxic", "n"], axis=1)))
     calibrated = calibrate(model, sample.where("own").select("text", "label"))
