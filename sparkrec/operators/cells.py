@@ -60,11 +60,6 @@ class CellIndex:
         rows = self.centroids.orderBy("cell").collect()
         return np.array([r["features"] for r in rows], dtype=np.float64)
 
-    def cell_sizes(self) -> np.ndarray:
-        """Items per cell (one number per cell)."""
-        counts = {r["cell"]: r["n"] for r in self.cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return np.array([counts.get(c, 0) for c in range(len(self.centroid_matrix()))], dtype=np.int64)
-
     def save(self, path: str) -> None:
         self.cells.write.mode("overwrite").parquet(f"{path}/cells")
         self.centroids.write.mode("overwrite").parquet(f"{path}/centroids")
@@ -116,24 +111,21 @@ def load_or_build_index(aug_items: DataFrame, n_cells: int, folder: str, seed: i
     return CellIndex.load(spark, path, item), True
 
 
-def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: str = "user_id",
-                min_candidates: int = 0) -> DataFrame:
+def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: str = "user_id") -> DataFrame:
     """``query, features, cell`` - one row per probed cell of each query."""
     centers = index.centroid_matrix()
     n_probe = max(1, min(int(n_probe), len(centers)))
-    sizes = index.cell_sizes() if min_candidates > 0 else None
-    nearest = F.pandas_udf(nearest_cells(centers, n_probe, sizes, int(min_candidates)), "array<int>")
+    nearest = F.pandas_udf(nearest_cells(centers, n_probe), "array<int>")
     return aug_queries.select(query, "features", F.explode(nearest(F.col("features"))).alias("cell"))
 
 
 def search(aug_queries: DataFrame, aug_items: DataFrame, index: CellIndex, k: int, n_probe: int,
-           query: str = "user_id", item: str = "track_id", min_candidates: int = 0) -> DataFrame:
+           query: str = "user_id", item: str = "track_id") -> DataFrame:
     """``query, pos, item, score, distance``: top ``k`` by dot product within the probed cells.
 
-    Each query probes its ``n_probe`` closest cells, and further cells while it
-    has fewer than ``min_candidates`` items to score.
+    Each query searches its ``n_probe`` closest cells, whatever their size.
     """
-    probed = probe_cells(aug_queries, index, n_probe, query, min_candidates)
+    probed = probe_cells(aug_queries, index, n_probe, query)
     celled = aug_items.join(index.cells, on=item)
     return blocked_top_k(probed, celled, k, query_id=query, item_id=item, query_cell="cell",
                          item_cell="cell", with_distance=True)

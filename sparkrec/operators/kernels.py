@@ -100,13 +100,8 @@ def block_scorer(k: int, with_distance: bool):
     return score_pairs
 
 
-def nearest_cells(centroids: np.ndarray, n_probe: int, sizes: np.ndarray | None = None,
-                   min_candidates: int = 0):
-    """A pandas UDF body: the most cosine-similar centroids of each vector, ties to the lower cell.
-
-    Returns at least ``n_probe`` cells, and more while the items of the chosen
-    cells number fewer than ``min_candidates`` (``sizes`` gives items per cell).
-    """
+def nearest_cells(centroids: np.ndarray, n_probe: int):
+    """A pandas UDF body: the ``n_probe`` most cosine-similar centroids of each vector, ties to the lower cell."""
     unit = centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
 
     def nearest(features: pd.Series) -> pd.Series:
@@ -114,15 +109,8 @@ def nearest_cells(centroids: np.ndarray, n_probe: int, sizes: np.ndarray | None
             return pd.Series([], dtype=object)
         X = np.stack([np.asarray(v, dtype=np.float64) for v in features])
         sims = X @ unit.T
-        order = np.lexsort((np.broadcast_to(np.arange(unit.shape[0]), sims.shape), -sims), axis=1)
-        out = []
-        for row in order:
-            take = n_probe
-            if sizes is not None and min_candidates > 0:
-                reached = np.cumsum(sizes[row]) >= min_candidates
-                take = max(take, int(np.argmax(reached)) + 1 if reached.any() else len(row))
-            out.append(row[:take].astype(np.int32).tolist())
-        return pd.Series(out)
+        order = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
+        return pd.Series(order.astype(np.int32).tolist())
 
     return nearest
 

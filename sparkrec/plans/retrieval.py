@@ -134,9 +134,7 @@ def evaluate_model(spark: SparkSession, base: str, k: int = TOP_K, model_dir: st
 # --- approximate search -------------------------------------------------------------------
 
 DEFAULT_CELLS = 16
-DEFAULT_PROBE = 8
-# Each query scores at least this many candidates per requested result.
-CANDIDATES_PER_RESULT = 2
+DEFAULT_PROBE = 12
 
 
 def ann_queries(test: DataFrame, user_vectors: DataFrame) -> DataFrame:
@@ -163,15 +161,15 @@ def ann_top_k(spark: SparkSession, base: str, n_cells: int = DEFAULT_CELLS, n_pr
               k: int = TOP_K, seed: int = 1, folder: str | None = None) -> DataFrame:
     """Approximate top 500 per test listener by cosine search in the cell index.
 
-    Each listener probes its ``n_probe`` closest cells, and more until at least
-    ``2 k`` tracks are candidates, so small catalogues are searched in full.
+    Each listener searches exactly its ``n_probe`` closest cells. The defaults keep a recall over 0.9 even
+    where 500 tracks are half the catalogue. Large catalogues need a smaller share: raise ``n_cells`` to about
+    the square root of the number of tracks and pick ``n_probe`` by the recall that ``ann_sweep`` reports.
     """
     t = Tables(spark, base)
     vectors = t.track_vectors()
     aug = cells.augment_items(vectors)
     index, _ = cells.load_or_build_index(aug, n_cells, folder or cells.index_folder(spark, vectors), seed)
-    found = cells.search(ann_queries(t.test(), t.user_vectors()), aug, index, k, n_probe,
-                         min_candidates=CANDIDATES_PER_RESULT * k)
+    found = cells.search(ann_queries(t.test(), t.user_vectors()), aug, index, k, n_probe)
     return found.select("user_id", "pos", "track_id", "distance")
 
 
@@ -198,8 +196,8 @@ def ann_sweep(spark: SparkSession, base: str, grid=DEFAULT_SWEEP, k: int = TOP_K
     t = Tables(spark, base)
     work = (folder or new_work_dir(spark, "ann-sweep")).rstrip("/")
     aug = cells.augment_items(t.track_vectors()).checkpoint()
-    queries = ann_queries(t.test(), t.user_vectors()).checkpoint()
     users = t.user_vectors()
+    queries = cells.augment_queries(known_users(t.test(), users)).checkpoint()
     relevant = test_truth(t.test(), users, t.track_vectors()).join(queries.select("user_id"), "user_id", "left_semi")
     started = time.perf_counter()
     blocked_top_k(queries, aug, k).write.parquet(f"{work}/exact")
@@ -222,6 +220,33 @@ def ann_sweep(spark: SparkSession, base: str, grid=DEFAULT_SWEEP, k: int = TOP_K
                                        "recall double, map double")
 
 
+def recall_at_k(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
+    """Share of each validation listener's held-out tracks that the saved model's top ``k`` contains."""
+    t = Tables(spark, base)
+    relevant = metrics.relevant_pairs(t.validation())
+    ranked = recommend_vectors(t.validation(), t.user_vectors(), t.track_vectors(), k)
+    hits = ranked.select("user_id", "track_id", F.lit(1).alias("hit"))
+    found = relevant.join(hits, ["user_id", "track_id"], "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("relevant"), F.count("hit").alias("found"))
+    return found.withColumn("recall", F.col("found") / F.col("relevant"))
+
+
+RECALL_AT_500_SQL = """
+WITH truth AS (SELECT DISTINCT user_id, track_id FROM listens_validation WHERE track_id IS NOT NULL),
+scored AS (
+    SELECT u.user_id, v.track_id,
+           list_dot_product(u.features::DOUBLE[], v.features::DOUBLE[]) AS score
+    FROM (SELECT DISTINCT user_id FROM truth) JOIN user_vectors u USING (user_id) CROSS JOIN track_vectors v
+),
+top AS (
+    SELECT user_id, track_id FROM scored
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id) <= 500
+)
+SELECT truth.user_id, count(*) AS relevant, count(top.track_id) AS found, count(top.track_id) / count(*) AS recall
+FROM truth LEFT JOIN top USING (user_id, track_id) GROUP BY truth.user_id
+"""
+
+
 def popularity_baseline_map(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """MAP of recommending the 500 tracks with most training listeners to everyone.
 

@@ -61,9 +61,13 @@ def play_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def feed_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The ``play_log`` table of a data folder, read as a stream."""
-    return play_stream(spark, base, "play_log.parquet")
+def feed_stream(spark: SparkSession, base: str, files_per_batch: int = 64) -> DataFrame:
+    """The ``play_log`` table of a data folder, one file or many, read as a stream.
+
+    ``files_per_batch`` bounds a micro-batch; choose it so that one keeps the cluster busy.
+    """
+    # A pattern, as a stream takes the path of a single file only so; it matches a folder of parts as well.
+    return play_stream(spark, f"{base}/play_log.parque[t]", files_per_batch=files_per_batch)
 
 
 def _run(writer, checkpoint: str) -> None:
