@@ -1,12 +1,13 @@
 """Factor models on storage, with their id dictionaries.
 
-A model folder holds plain Parquet tables, so any Spark job can read it:
+A model folder holds plain Parquet tables, so any Spark job can read it. Each save adds a folder for its version:
 
 * ``als`` - the fitted Spark ``ALSModel`` (its factors keyed by index), when the
   model came from a fit; otherwise ``user_factors`` and ``item_factors``,
   ``idx int, features array<float>``
-* ``user_dictionary``, ``item_dictionary`` - ``id string, idx int, freq bigint``
-* ``meta`` - one row: ``rank int, has_als boolean``, written last
+* ``user_dictionary``, ``item_dictionary`` - ``id string, idx int, freq bigint``, unless an earlier version has the same
+
+``versions`` has a row for each complete version, written last; the highest ``number`` is the current one.
 
 Factors are keyed by dense index and decoded by joining the dictionaries, so
 results can always be reported with raw ids. Floats round-trip bit for bit.
@@ -14,13 +15,17 @@ results can always be reported with raw ids. Floats round-trip bit for bit.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.operators.dictionary import ids_dictionary
 from sparkrec.sources.writers import committed
 
+VERSION = "number int, folder string, dictionaries string, content string, rank int, has_als boolean"
+
 
 class FactorModel:
     """User and item factors keyed by raw id, optionally backed by a fitted ``ALSModel``."""
@@ -62,43 +67,62 @@ class FactorModel:
         return (self.factors("user").select(F.lit("user").alias("side"), "id", "features")
                 .unionByName(self.factors("item").select(F.lit("item").alias("side"), "id", "features")))
 
-    def save(self, path: str, overwrite: bool = False, keep_dictionaries: bool = False) -> str:
-        """Write the model folder; ``meta`` goes last, so a folder with it is complete.
-
-        An existing model at ``path`` is replaced only when ``overwrite`` is set.
+    def save(self, path: str, overwrite: bool = False) -> str:
+        """Write the model as a new version of the folder, then switch to it.
 
-        ``keep_dictionaries`` leaves dictionaries already committed at ``path`` in
-        place: models of one search share them, and rewriting a large listener
-        dictionary for every improved trial would be wasted work.
+        The last step adds the version's row to ``versions``, so a save that stops before leaves the previous model
+        in use. An existing model is replaced only when ``overwrite`` is set; its version stays readable for jobs
+        that still use it. Dictionaries equal to the previous version's are shared with it, not written again.
         """
-        mode = "overwrite" if overwrite else "errorifexists"
-        path = path.rstrip("/")
-        spark = self.user_factors_idx.sparkSession
+        path, spark = path.rstrip("/"), self.user_factors_idx.sparkSession
+        previous = self._current(spark, path)
+        if previous and not overwrite:
+            raise FileExistsError(f"{path} holds a model: set overwrite to replace it")
+        number = previous["number"] + 1 if previous else 1
+        folder = f"{number}-{uuid.uuid4().hex}"  # a stopped save may have left a folder of the same number
         if self.als is not None:
-            writer = self.als.write()
-            (writer.overwrite() if overwrite else writer).save(f"{path}/als")
+            self.als.write().save(f"{path}/{folder}/als")
+        else:
+            self.user_factors_idx.write.parquet(f"{path}/{folder}/user_factors")
+            self.item_factors_idx.write.parquet(f"{path}/{folder}/item_factors")
+        content = f"{_content(self.user_dictionary)} {_content(self.item_dictionary)}"
+        if previous and previous["content"] == content:
+            dictionaries = previous["dictionaries"]
         else:
-            self.user_factors_idx.write.mode(mode).parquet(f"{path}/user_factors")
-            self.item_factors_idx.write.mode(mode).parquet(f"{path}/item_factors")
-        for name, table in (("user_dictionary", self.user_dictionary), ("item_dictionary", self.item_dictionary)):
-            if not (keep_dictionaries and committed(spark, f"{path}/{name}")):
-                table.write.mode(mode).parquet(f"{path}/{name}")
-        meta = spark.createDataFrame([(self.rank, self.als is not None)], "rank int, has_als boolean")
-        meta.coalesce(1).write.mode(mode).parquet(f"{path}/meta")
+            dictionaries = folder
+            self.user_dictionary.write.parquet(f"{path}/{folder}/user_dictionary")
+            self.item_dictionary.write.parquet(f"{path}/{folder}/item_dictionary")
+        version = spark.createDataFrame([(number, folder, dictionaries, content, self.rank, self.als is not None)], VERSION)
+        version.coalesce(1).write.mode("append").parquet(f"{path}/versions")
         return path
 
+    @staticmethod
+    def _current(spark: SparkSession, path: str) -> Row | None:
+        if not FactorModel.exists(spark, path):
+            return None
+        return spark.read.schema(VERSION).parquet(f"{path}/versions").orderBy(F.desc("number"), "folder").first()
+
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        """Whether a complete model was saved at ``path`` (its metadata is written last)."""
-        return committed(spark, f"{path.rstrip('/')}/meta")
+        """Whether a complete model was saved at ``path``."""
+        return committed(spark, f"{path.rstrip('/')}/versions")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+        """The latest complete version."""
         path = path.rstrip("/")
-        meta = spark.read.parquet(f"{path}/meta").first()
-        users = spark.read.parquet(f"{path}/user_dictionary")
-        items = spark.read.parquet(f"{path}/item_dictionary")
-        if meta["has_als"]:
-            return cls.from_als(ALSModel.load(f"{path}/als"), users, items)
-        return cls(spark.read.parquet(f"{path}/user_factors"), spark.read.parquet(f"{path}/item_factors"),
-                   users, items, None, meta["rank"])
+        version = cls._current(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"{path} holds no complete model")
+        folder = f"{path}/{version['folder']}"
+        users = spark.read.parquet(f"{path}/{version['dictionaries']}/user_dictionary")
+        items = spark.read.parquet(f"{path}/{version['dictionaries']}/item_dictionary")
+        if version["has_als"]:
+            return cls.from_als(ALSModel.load(f"{folder}/als"), users, items)
+        return cls(spark.read.parquet(f"{folder}/user_factors"), spark.read.parquet(f"{folder}/item_factors"),
+                   users, items, None, version["rank"])
+
+
+def _content(dictionary: DataFrame) -> str:
+    """Row count and checksum of a dictionary (no id comes twice in it, so XOR loses no row)."""
+    return "{}/{}".format(*dictionary.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "idx", "freq"))).first())

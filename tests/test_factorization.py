@@ -98,3 +98,21 @@ def test_saved_model_is_detected(spark, tmp_path, data_root):
     assert not FactorModel.exists(spark, path)
     FactorModel.from_vectors(users, items).save(path)
     assert FactorModel.exists(spark, path)
+
+
+def test_a_stopped_save_leaves_the_previous_model(spark, tmp_path):
+    def model(ids, value):
+        rows = spark.createDataFrame([(i, [value]) for i in ids], "id string, features array<float>")
+        return FactorModel.from_vectors(rows, rows, "id", "id")
+
+    def users():
+        return {r["id"]: r["features"][0] for r in FactorModel.load(spark, path).factors("user").collect()}
+
+    path = model("ab", 1.0).save(str(tmp_path / "model"))
+    stopped = model("bc", 2.0)
+    stopped.item_dictionary = stopped.item_dictionary.withColumn("id", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        stopped.save(path, overwrite=True)
+    assert users() == {"a": 1.0, "b": 1.0}
+    model("bc", 3.0).save(path, overwrite=True)  # other ids: the dictionaries change too
+    assert users() == {"b": 3.0, "c": 3.0}

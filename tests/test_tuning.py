@@ -58,6 +58,28 @@ def test_search_resumes_after_a_stop(spark, tmp_path):
     assert FactorModel.load(spark, f"{work}/model").als is not None
 
 
+def test_only_unfinished_trials_of_a_log_run(spark, tmp_path):
+    # Listening rows and a trial log made up for the test.
+    rows = [(f"u{u}", 1 + j % 3, f"t{(u % 5) * 6 + j}") for u in range(60) for j in range(6)]
+    for name, part in (("train", rows), ("validation", rows[::6])):
+        spark.createDataFrame(part, "user_id string, count int, track_id string").write.parquet(f"{tmp_path}/listens_{name}.parquet")
+    at = dt.datetime(2026, 1, 1)
+    log = spark.createDataFrame(
+        [("a/b", 0, "raw", 3, 0.1, 1.0, 2, 0.01, 5.0, at), ("a/b", 4, "raw", 2, 0.1, 1.0, 2, None, None, at),
+         ("won", 1, "drop1", 2, 0.1, 1.0, 2, 2.0, 5.0, at), ("won", 2, "raw", 4, 0.1, 1.0, 2, None, None, at),
+         ("whole", 0, "raw", 2, 0.1, 1.0, 2, 0.5, 5.0, at)],
+        "run_name string, trial int, variant string, rank int, reg_param double, alpha double, max_iter int, "
+        "map double, seconds double, finished_at timestamp")
+    work = str(tmp_path / "work")
+    first = tuning.resume_search(spark, str(tmp_path), log, work, k=10).orderBy("run_name", "trial").collect()
+    assert [(r["run_name"], r["trial"], r["session"], r["best"]) for r in first] == [
+        ("a/b", 0, 1, False), ("a/b", 4, 2, True), ("whole", 0, 1, True), ("won", 1, 1, True), ("won", 2, 2, False)]
+    assert FactorModel.load(spark, f"{work}/a%2Fb/best-model").rank == 2
+    assert FactorModel.load(spark, f"{work}/won/best-model").rank == 2
+    again = tuning.resume_search(spark, str(tmp_path), log, work, k=10).orderBy("run_name", "trial").collect()
+    assert again == first  # the measured seconds too: nothing ran again
+
+
 def test_best_model_is_scored_on_test(spark, data_root):
     base = f"{data_root}/sf0.01"
     out = tuning.tuned_model_test_map(spark, base, candidates=(tuning.Candidate(4, 0.1, 1.0, 3),
