@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.tables import keep, read
 
+#: Lines that make up more than one in so many of all lines are looked up in a broadcast table.
+COMMON = 1_000
+
 
 def split_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
@@ -91,8 +94,15 @@ def dedup_lines(df: DataFrame, least: int = 20, id_col: str = "doc_id", text_col
     near = near_lines(keep(lines.join(candidates, ["doc_id", "at_line"]).select("id", "place", "line"), "near-lines"))
 
     fate = firsts.join(near.withColumn("near", F.lit(True)), "id", "left").where("near OR times > 1")
-    fate = fate.select("id", F.when(F.col("near").isNull(), F.col("place")).alias("stays"), F.lit(True).alias("repeated"))
-    stays = F.col("repeated").isNull() | F.coalesce(F.col("place") == F.col("stays"), F.lit(False))
+    fate = keep(fate.select("id", "times", F.when(F.col("near").isNull(), F.col("place")).alias("stays"),
+                            F.lit(True).alias("repeated")), "line-fates")
+    # Common lines, fewer than COMMON, are looked up first; their rows then go on by place, not all to one task.
+    total = firsts.agg(F.sum("times")).first()[0] or 0
+    common = fate.where(F.col("times") * COMMON > total).select("id", F.col("stays").alias("first"), F.lit(True).alias("common"))
+    found = found.select("id", "place").join(F.broadcast(common), "id", "left")
+    found = found.withColumn("id", F.when(F.col("common"), F.unhex(F.md5(F.concat(F.lit("\n"), F.to_json("place"))))).otherwise(F.col("id")))
+    known = F.coalesce(F.col("common"), F.col("repeated"), F.lit(False))
+    stays = ~known | F.coalesce(F.col("place") == F.coalesce("first", "stays"), F.lit(False))
     marked = found.join(fate, "id", "left").select("place.*", stays.alias("stay"))
     marks = marked.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at_line", "stay"))).alias("marks"))
     kept = F.filter(split_lines(F.col("text")), lambda _, i: F.get("marks", i)["stay"])

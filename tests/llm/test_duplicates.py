@@ -66,7 +66,9 @@ def test_index_remembers_earlier_data(spark):
     assert again.table().count() == 3
 
 
-def test_lines_one_edit_from_an_earlier_line_go(spark):
+@pytest.mark.parametrize("common", [1, 1_000])  # no repeated line counts as common, or each
+def test_lines_one_edit_from_an_earlier_line_go(spark, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON", common)
     base = "the quick brown fox jumps"
     text = "\n".join([base, "", base.replace("fox", "fix"), base + "!", base[1:], base.replace("quick", "quack") + "!", "short", ""])
     rows = [(2, text, "x"), (1, "short\nshorn", None), (3, None, None), (4, base, None)]
