@@ -35,7 +35,7 @@ class QualityModel:
 
     def features(self, text: str) -> np.ndarray:
         data, total, most, chunks = text.encode(), 0.0, np.zeros(FILTERS, np.float32), 0
-        for at in range(0, max(1, len(data)), BLOCK):
+        for at in range(0, max(1, len(data) - WIDTH + 1), BLOCK):
             before = min(at, BACK + REPEATED)
             seen = to_array(data[at - before:at + BLOCK + WIDTH - 1])
             responses = self.responses(seen[before:][None], repeats(seen)[before:][None])[0][:min(BLOCK, max(1, len(data) - at))]

@@ -38,6 +38,15 @@ def test_network_sees_all_of_a_long_text():
     assert np.isfinite(model.features("")).all()
 
 
+@pytest.mark.parametrize("more", range(1, 6))
+def test_network_reads_texts_that_end_just_after_a_block(more):
+    model = quality.fit_quality([], np.array([]))
+    text = ("ab cd ef. " * 7_000)[:quality.BLOCK + more]
+    data = quality.to_array(text.encode())
+    strongest = model.responses(data[None], quality.repeats(data)[None])[0].max(axis=0)
+    assert np.allclose(model.features(text)[quality.FILTERS:], np.maximum(strongest, 0), atol=1e-5)
+
+
 def test_shards_are_equal_and_keep_copies_together(spark):
     rows = [(i, f"{i // 2} " + "word " * (i // 2 % 50), i) for i in range(3000)] + [(3000 + i, None, None) for i in range(5)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard int")
