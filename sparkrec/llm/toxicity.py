@@ -58,22 +58,25 @@ class ToxicityModel:
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments (start, end, sum), in one pass over the positive scores."""
+    """All maximal scoring segments (start, end, sum), in one pass over the positive scores.
+
+    Each segment links to the nearest earlier one with a smaller sum before it. The search follows these links, and a
+    new segment's link skips what it passed, so that the time grows in proportion to the text.
+    """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before and sum after
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before, sum after and link, -1 for none
     for i in np.flatnonzero(scores > 0).tolist():
-        start, left, right = i, total[i], total[i + 1]
-        kept = len(found)
-        while kept:
-            while kept and found[kept - 1][2] >= left:
-                kept -= 1
-            if not kept or found[kept - 1][3] >= right:
+        start, left, right, at = i, total[i], total[i + 1], len(found) - 1
+        while True:
+            while at >= 0 and found[at][2] >= left:
+                at = found[at][4]
+            if at < 0 or found[at][3] >= right:
                 break
-            start, left = found[kept - 1][0], found[kept - 1][2]  # join with that segment and all between
-            kept -= 1
-            del found[kept:]
-        found.append((start, i + 1, left, right))
-    return [(a, b, float(right - left)) for a, b, left, right in found]
+            start, _, left, _, link = found[at]  # join with that segment and all between
+            del found[at:]
+            at = link
+        found.append((start, i + 1, left, right, at))
+    return [(a, b, float(right - left)) for a, b, left, right, _ in found]
 
 
 def word_scorer(model: ToxicityModel):

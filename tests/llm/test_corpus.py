@@ -1,5 +1,7 @@
 """Classifiers on held-out labels, balanced shards, and the pipeline from end to end."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,12 @@ def test_segments_are_maximal():
     assert toxicity.segments(np.array([])) == []
 
 
+def test_segments_of_a_long_harmless_text_take_linear_time():
+    scores, start = np.tile([0.5, -1.0], 50_000), time.process_time()
+    assert toxicity.segments(scores) == [(i, i + 1, 0.5) for i in range(0, len(scores), 2)]
+    assert time.process_time() - start < 5
+
+
 def test_network_sees_all_of_a_long_text():
     model = quality.fit_quality([], np.array([]))
     text = "ab cd ef. " * 20_000
