@@ -8,11 +8,14 @@ capacity is highest.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkrec.llm.tables import keep, read
+from sparkrec.llm.packing import word_encoder
+from sparkrec.llm.tables import keep, read, text_column
 
 #: Bundles of small groups. A group with more bytes than a bundle's share is placed alone.
 BUNDLES = 8_192
@@ -29,15 +32,22 @@ def place(bundles: np.ndarray, shards: int) -> np.ndarray:
     return chosen
 
 
-def shard(df: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``size`` (bytes of the text and 8 for the id), ``tokens`` (words), ``text_crc32``, ``shard``, ``slot``.
+def shard(df: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
+          tokenizers: str | None = None) -> DataFrame:
+    """``doc_id``, ``size`` (bytes of the text and 8 for the id), ``tokens``, ``text_crc32``, ``shard``, ``slot``.
 
-    Slots count the rows of a shard from 0 without gaps. A null text has size 8. A table without rows gives none.
+    Tokens are those that the text has in packed training sequences. Slots count the rows of a shard from 0 without
+    gaps. A null text has size 8 and no tokens. A table without rows gives none.
     """
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+    def start():
+        ids_of = word_encoder(tokenizer)
+        return lambda texts: [len(ids) // 4 for ids in ids_of(texts)]
+
     text = F.coalesce(F.col(text_col), F.lit(""))
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
     rows = keep(df.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 8).cast("long").alias("size"),
-                          (spaces + 1).cast("long").alias("tokens"), F.crc32(text).alias("text_crc32"),
+                          text_column(start, text_col).cast("long").alias("tokens"), F.crc32(text).alias("text_crc32"),
                           F.xxhash64(text).alias("group")), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
     groups = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
@@ -66,7 +76,7 @@ def numbered(placed: DataFrame) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
-    """Deal the corpus out to 24 shards of near equal bytes."""
+    """Deal the corpus out to 24 shards of near equal bytes, tokens and rows."""
     placed = shard(read(spark, folder, "documents"), shards)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "tokens")

@@ -1,5 +1,6 @@
 """Classifiers on held-out labels, balanced shards, and the pipeline from end to end."""
 
+import os
 import time
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sparkrec.llm import quality, sharding, toxicity
+from sparkrec.llm import packing, quality, sharding, toxicity
 from sparkrec.llm.tables import read
 
 
@@ -66,6 +67,16 @@ def test_shards_are_equal_and_keep_copies_together(spark):
     assert sharding.shard(df.limit(0), 6).count() == 0
 
 
+def test_shards_are_equal_in_tokens_of_texts_without_spaces(spark):
+    texts = [f"{i:03}" + ("漢字かな" * 50 if i % 3 else "international" * 46 + "in") for i in range(120)]
+    placed = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).toPandas()
+    ids_of = packing.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    counts = np.array([len(ids) // 4 for ids in ids_of(texts)])
+    assert (placed["tokens"] == counts[placed["doc_id"]]).all()
+    tokens = np.bincount(placed["shard"], counts[placed["doc_id"]])
+    assert tokens.max() < 1.05 * tokens.min()
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES[2:4])
 def test_stages_keep_one_copy_and_all_columns(spark, name, stage):
     text = " ".join(f"word{i}" for i in range(300))
