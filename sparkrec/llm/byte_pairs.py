@@ -12,6 +12,7 @@ import os
 import struct
 from collections.abc import Callable
 from functools import lru_cache
+from hashlib import sha256
 from itertools import islice
 
 import regex
@@ -45,7 +46,7 @@ def _varint(n: int) -> bytes:
     return bytes([*out, n])
 
 
-def _field(number: int, value: bytes | int | float) -> bytes:
+def proto_field(number: int, value: bytes | int | float) -> bytes:
     """One field of a protocol buffer message: a varint, a 32-bit float or a run of bytes."""
     if isinstance(value, int):
         return _varint(number << 3) + _varint(value)
@@ -56,11 +57,11 @@ def _field(number: int, value: bytes | int | float) -> bytes:
 
 def serialise_model(tokens: list[bytes]) -> bytes:
     """A sentencepiece BPE model whose ids are the ranks; the piece after them stands for unknown text."""
-    pieces = [_field(1, _field(1, to_characters(t).encode()) + _field(2, -float(rank))) for rank, t in enumerate(tokens)]
-    pieces.append(_field(1, _field(1, b"<unk>") + _field(2, 0.0) + _field(3, UNKNOWN)))
-    trainer = _field(3, BPE) + _field(40, len(tokens))
-    plain = _field(1, b"identity") + _field(3, 0) + _field(4, 0) + _field(5, 0)  # no prefix, trimming or escaping
-    return b"".join(pieces) + _field(2, trainer) + _field(3, plain)
+    pieces = [proto_field(1, proto_field(1, to_characters(t).encode()) + proto_field(2, -float(rank))) for rank, t in enumerate(tokens)]
+    pieces.append(proto_field(1, proto_field(1, b"<unk>") + proto_field(2, 0.0) + proto_field(3, UNKNOWN)))
+    trainer = proto_field(3, BPE) + proto_field(40, len(tokens))
+    plain = proto_field(1, b"identity") + proto_field(3, 0) + proto_field(4, 0) + proto_field(5, 0)  # no prefix, trimming or escaping
+    return b"".join(pieces) + proto_field(2, trainer) + proto_field(3, plain)
 
 
 @lru_cache(maxsize=2)
@@ -123,10 +124,20 @@ def decode(df: DataFrame, ranks: str, ids_col: str = "ids") -> DataFrame:
     return df.withColumn("decoded", decoded(ids_col)).drop(ids_col)
 
 
+def round_trip_digests(df: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every whole text and decode it again: ``id_col``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
+
+    Ids and decoded bytes of a few texts at a time are in memory, and neither leaves the Python process.
+    """
+    def start():
+        ids_of, bytes_of = encoder(ranks), decoder(ranks)
+        return lambda texts: ((len(ids) // 4, sha256(ids).hexdigest(), sha256(bytes_of(ids)).hexdigest())
+                              for ids in ids_of(texts))
+
+    return map_texts(df, start, "n_tokens long, ids_sha256 string, decoded_sha256 string", id_col, text_col)
+
+
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests of both for comparison across systems."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode(read(spark, folder, "documents"), ranks)
-    digests = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
-    return decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256",
-                                         F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip_digests(read(spark, folder, "documents"), ranks)
