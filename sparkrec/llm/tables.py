@@ -29,6 +29,19 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_heavy(rows: DataFrame, found: DataFrame, key: str, times: str, share: int = 1_000) -> DataFrame:
+    """Join ``rows`` to ``found``, which has one row for each key and says in ``times`` how many rows have it.
+
+    Keys that more than one in ``share`` rows have are fewer than ``share``. They are looked up in a broadcast, so that
+    their rows stay where they are instead of meeting in one task. ``rows`` and ``found`` are read twice. ``times`` is dropped.
+    """
+    total = found.agg(F.sum(times)).first()[0] or 0
+    heavy = F.col(times) * share > total
+    common, rare = found.where(heavy).drop(times), found.where(~heavy).drop(times)
+    spread = rows.join(F.broadcast(common), key)
+    return spread.unionByName(rows.join(F.broadcast(common.select(key)), key, "left_anti").join(rare, key))
+
+
 def map_texts(df: DataFrame, start: Callable[[], Callable[[list[str]], Iterable]], schema: str,
               id_col: str = "doc_id", text_col: str = "text", several: bool = False) -> DataFrame:
     """Rows of ``id_col`` and what a Python function makes of the text (null counts as empty).
