@@ -33,6 +33,9 @@ RANGE = 65_536
 #: Neighbouring fragments that are composed in one step.
 FAN = 8
 
+#: Words whose fragments are remembered, and documents whose links are in memory at once.
+WORDS, ROWS = 250_000, 500
+
 #: Between two words with one space, where no token of either vocabulary reaches across.
 _WORD = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
@@ -118,7 +121,7 @@ class Aligner:
             raise ValueError("a piece reaches from one word into the next, so words can't be tokenized by themselves")
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.names = [str(i) for i in range(1 << 16)]
-        self.memo = Memo(self.closed)
+        self.memo = Memo(self.closed, WORDS)
 
     def ids_a(self, word: str) -> list[int]:
         """Straight from the merges of its parts: special strings are ordinary text."""
@@ -272,10 +275,14 @@ def align_long(documents: DataFrame, start: Callable[[], Aligner], size: int) ->
     return documents.select("document", "row").join(done, "document").drop("document")
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids (``a``, ``b``) ends together in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             pairs, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts)], ["pair", "n"])
 
@@ -315,7 +322,7 @@ def align(df: DataFrame, bytes_file: str, pieces_file: str, id_col: str = "doc_i
     best = times == most[pairs & 0xFFFF]
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             links = batch.column("links").to_pylist()
             ends = np.cumsum([0, *(len(x) // 4 for x in links)])
             found = np.searchsorted(pairs, np.frombuffer(b"".join(links), "<u4"))
