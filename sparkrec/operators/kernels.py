@@ -30,14 +30,14 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return flat.reshape(n, d)
 
 
-def _unpack(block) -> tuple[np.ndarray, np.ndarray]:
-    """Ids (object array) and matrix of one packed block (an Arrow list scalar of structs)."""
-    ids, vecs = block.values.flatten()
-    return np.asarray(ids.to_pylist(), dtype=object), _matrix(vecs)
+def _unpack(block) -> tuple[np.ndarray, np.ndarray, list | None]:
+    """Ids (object array), matrix and excluded item ids (if any) of one packed block (an Arrow list scalar of structs)."""
+    ids, vecs, *excluded = block.values.flatten()
+    return np.asarray(ids.to_pylist(), dtype=object), _matrix(vecs), excluded[0].to_pylist() if excluded else None
 
 
-def top_k_in_block(q_ids, Q, i_ids, I, k: int, with_distance: bool):
-    """Top-k items per query for one pair of blocks.
+def top_k_in_block(q_ids, Q, i_ids, I, k: int, with_distance: bool, excluded: list | None = None):
+    """Top-k items per query for one pair of blocks, without those that ``excluded`` lists for each query.
 
     Returns lists of per-query pieces: query ids, positions, item ids, dot
     products and (with ``with_distance``) cosine distances, NaN where undefined.
@@ -50,19 +50,25 @@ def top_k_in_block(q_ids, Q, i_ids, I, k: int, with_distance: bool):
     if kk == 0 or len(q_ids) == 0:
         return out_q, out_pos, out_i, out_dot, out_dist
     i_norm = np.sqrt(np.einsum("ij,ij->i", I, I)) if with_distance else None
+    place = {item: at for at, item in enumerate(i_ids)} if excluded else {}
     chunk = max(1, SCORE_CHUNK_CELLS // max(1, n_items))
     for start in range(0, len(q_ids), chunk):
         Qc = Q[start:start + chunk]
         S = Qc @ I.T
+        if excluded:
+            for r, items in enumerate(excluded[start:start + chunk]):
+                S[r, [place[item] for item in items or () if item in place]] = -np.inf
         if kk < n_items:
             cuts = np.partition(S, n_items - kk, axis=1)[:, n_items - kk]
         q_norm = np.sqrt(np.einsum("ij,ij->i", Qc, Qc)) if with_distance else None
         for r in range(S.shape[0]):
             s = S[r]
             cand = np.flatnonzero(s >= cuts[r]) if kk < n_items else np.arange(n_items)
+            if excluded:
+                cand = cand[s[cand] > -np.inf]
             top = cand[np.lexsort((cand, -s[cand]))[:kk]]
-            out_q.append(np.repeat(q_ids[start + r:start + r + 1], kk))
-            out_pos.append(np.arange(1, kk + 1, dtype=np.int32))
+            out_q.append(np.repeat(q_ids[start + r:start + r + 1], len(top)))
+            out_pos.append(np.arange(1, len(top) + 1, dtype=np.int32))
             out_i.append(i_ids[top])
             out_dot.append(s[top])
             if with_distance:
@@ -81,9 +87,9 @@ def block_scorer(k: int, with_distance: bool):
         for batch in batches:
             queries, items = batch.column("_queries"), batch.column("_items")
             for r in range(batch.num_rows):
-                q_ids, Q = _unpack(queries[r])
-                i_ids, I = _unpack(items[r])
-                q, pos, iid, dot, dist = top_k_in_block(q_ids, Q, i_ids, I, k, with_distance)
+                q_ids, Q, excluded = _unpack(queries[r])
+                i_ids, I, _ = _unpack(items[r])
+                q, pos, iid, dot, dist = top_k_in_block(q_ids, Q, i_ids, I, k, with_distance, excluded)
                 if not q:
                     continue
                 dot_all = np.concatenate(dot)

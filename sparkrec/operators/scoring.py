@@ -7,8 +7,10 @@ by an equi-join on ``(cell, item block)``, and one vectorised task per pair
 computes the block's score matrix with NumPy and keeps only each query's k best.
 
 * Item blocks are broadcast when their counted size is within a limit; above it
-  the join shuffles, and adaptive execution splits keys that many query blocks
-  share.
+  the join shuffles, on a key with a salt: where there are fewer item blocks than
+  cores, each goes to several tasks, which share its query blocks.
+* Pairs of blocks are dealt out to as many tasks as there are pairs. Few and small rows
+  with much work behind them are otherwise merged into one task.
 * Query blocks are sized per cell from its query count, so a hot cell becomes
   many blocks rather than one huge task.
 * When a query meets more than one item block (several blocks in a cell, or
@@ -40,12 +42,15 @@ from sparkrec.session import checkpoint_root
 ITEM_BLOCK_BYTES = 64 * 1024 * 1024
 QUERY_BLOCK_ROWS = 2048
 MIN_QUERY_BLOCK_ROWS = 32
+# Most tasks that block pairs are dealt to.
+MAX_TASKS = 20_000
 
 PARTIAL_SCHEMA = "_qid string, _pos int, _iid string, _dot double, _dist double"
 
 
 def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str = "user_id",
                   item_id: str = "track_id", query_cell: str | None = None, item_cell: str | None = None,
+                  exclude: DataFrame | None = None,
                   with_distance: bool = False, item_block_bytes: int = ITEM_BLOCK_BYTES,
                   query_block_rows: int = QUERY_BLOCK_ROWS,
                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
@@ -54,7 +59,8 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     ``queries``: ``query_id``, ``features`` and optionally ``query_cell`` (a query
     may appear once per probed cell). ``items``: ``item_id``, ``features`` and
     optionally ``item_cell``. Without cells every query meets every item. Query
-    ids are expected to be distinct within a cell.
+    ids are expected to be distinct within a cell. ``exclude``: ``query_id`` and
+    ``item_id`` of pairs that are left out before the cut to ``k``.
 
     Returns ``query_id, pos int, item_id, score double`` and, with
     ``with_distance``, ``distance double`` (1 - cosine similarity). Ids are
@@ -68,7 +74,13 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     # shared folder computes them once (a join or a probing step upstream is not re-run).
     checkpoint_root(spark)
     q = queries.select(F.col(query_id).cast("string").alias("_qid"), F.col("features").alias("_f"),
-                       (F.col(query_cell) if query_cell else F.lit(0)).cast("int").alias("_cell")).checkpoint()
+                       (F.col(query_cell) if query_cell else F.lit(0)).cast("int").alias("_cell"))
+    query = ["_qid AS id", "_f AS f"]
+    if exclude is not None:
+        pairs = exclude.select(F.col(query_id).cast("string").alias("_qid"), F.col(item_id).cast("string").alias("_x"))
+        q = q.join(pairs.groupBy("_qid").agg(F.collect_set("_x").alias("_x")), "_qid", "left")
+        query.append("_x AS x")
+    q = q.checkpoint()
     i = items.select(F.col(item_id).cast("string").alias("_iid"), F.col("features").alias("_f"),
                      (F.col(item_cell) if item_cell else F.lit(0)).cast("int").alias("_cell"))
 
@@ -110,11 +122,20 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     query_blocks = (queries_sized
                      .withColumn("_qb", F.pmod(F.xxhash64("_qid"), F.col("_nqb")).cast("int"))
                      .groupBy("_cell", "_qb", "_nib")
-                     .agg(F.collect_list(F.struct(F.col("_qid").alias("id"), F.col("_f").alias("f"))).alias("_queries"))
+                     .agg(F.collect_list(F.struct(*map(F.expr, query))).alias("_queries"))
                      .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_nib") - 1))))
+    n_pairs = min(sum(n_ib * n_qb for _, n_ib, n_qb in plan_rows), MAX_TASKS)
     if item_bytes <= broadcast_bytes:
-        item_blocks = F.broadcast(item_blocks)
-    pairs = query_blocks.join(item_blocks, on=["_cell", "_ib"]).select("_queries", "_items")
+        pairs = query_blocks.repartition(n_pairs).join(F.broadcast(item_blocks), on=["_cell", "_ib"])
+    else:
+        most, salts = max(n_ib for _, n_ib, _ in plan_rows), math.ceil(cores / sum(n_ib for _, n_ib, _ in plan_rows))
+        salted = item_blocks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        # One number for cell, item block and salt: a constant among several keys would undo the partitioning.
+        key = ((F.col("_cell").cast("long") * most + F.col("_ib")) * salts + F.col("_salt")).alias("_key")
+        sides = [side.select(key, column).repartition(n_pairs, "_key") for side, column in
+                 ((query_blocks.withColumn("_salt", F.col("_qb") % salts), "_queries"), (salted, "_items"))]
+        pairs = sides[0].join(sides[1].hint("merge"), on="_key")
+    pairs = pairs.select("_queries", "_items")
     partial = pairs.mapInArrow(block_scorer(k, with_distance), PARTIAL_SCHEMA)
 
     one_partial = single_block and query_cell is None

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.operators import plays
+from sparkrec.operators.fold_in import fold_in
 from sparkrec.session import checkpoint_root, new_work_dir
+from sparkrec.sources.models import FactorModel
 from sparkrec.sources.tables import Tables
 
 
@@ -59,6 +61,26 @@ def merge_play_counts_into_train(spark: SparkSession, base: str, out: str | None
     return merged
 
 
+def refresh_user_vectors(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:
+    """Bring every listener's vector up to date with the newest plays, and save the model with unchanged tracks.
+
+    Counts are the training counts with the feed's plays added. Listeners without a usable pair keep the vector they had;
+    new ones get zeros.
+    """
+    t = Tables(spark, base)
+    checkpoint_root(spark)
+    counts = merge_play_counts_into_train(spark, base)
+    tracks = t.track_vectors()
+    fresh = fold_in(counts, tracks)
+    old = t.user_vectors().select("user_id", F.col("features").cast("array<double>").alias("old"))
+    side = tracks.agg(F.max(F.size("features"))).first()[0] or 0
+    everyone = counts.select("user_id").union(old.select("user_id")).distinct()
+    users = everyone.join(fresh, "user_id", "left").join(old, "user_id", "left").select(
+        "user_id", F.coalesce("features", "old", F.array_repeat(F.lit(0.0), side)).alias("features")).checkpoint()
+    FactorModel.from_vectors(users, tracks).save(model_dir or new_work_dir(spark, "refreshed-model"), overwrite=True)
+    return users
+
+
 # --- Result statements in SQL (DuckDB, tables registered as views under their names) -----------
 
 CLEAN_EVENTS_SQL = """

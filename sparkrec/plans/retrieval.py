@@ -57,6 +57,17 @@ def recommend_top_k(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame
     return recommend_vectors(t.validation(), t.user_vectors(), t.track_vectors(), k)
 
 
+def recommend_unheard_top_k(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
+    """Top 500 tracks for each validation listener the model knows, without those the listener has in training.
+
+    Any training row counts as played, whatever its count. Held-out tracks stay candidates.
+    """
+    t = Tables(spark, base)
+    listeners = known_users(t.validation(), t.user_vectors())
+    played = t.train().where("track_id IS NOT NULL").join(listeners.select("user_id"), "user_id", "left_semi")
+    return blocked_top_k(listeners, t.track_vectors(), k, exclude=played)
+
+
 def exact_top_k(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """Top 500 tracks for each test listener the model knows: the baseline for approximate search."""
     t = Tables(spark, base)
@@ -280,6 +291,13 @@ FROM s QUALIFY pos <= {int(k)}
 """
 
 
+RECOMMEND_UNHEARD_TOP_K_SQL = f"""
+WITH ranked AS ({top_k_sql("listens_validation", 1 << 30)})
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY pos) AS INTEGER) AS pos, track_id, score
+FROM ranked ANTI JOIN listens_train USING (user_id, track_id)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ranked.pos) <= 500
+"""
+
 RECOMMEND_TOP_K_SQL = top_k_sql("listens_validation", 500)
 EXACT_TOP_K_SQL = top_k_sql("listens_test", 500)
 

@@ -7,7 +7,7 @@ Extra columns are ignored; the checked columns are returned in a fixed order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,8 +142,17 @@ class Tables:
     def track_vectors(self) -> DataFrame:
         return self.vectors("item")
 
+    def candidates(self) -> DataFrame:
+        """Candidate lists of tuning runs in the form of a trial log; a run tries them in order of ``candidate_id``."""
+        order = Window.partitionBy("run_name").orderBy("candidate_id")
+        df = self.spark.read.parquet(self.path("search_candidates")).withColumn("trial", F.row_number().over(order) - 1)
+        return self._trials(df, "search_candidates")
+
     def trials(self) -> DataFrame:
-        df = read_checked(self.spark, self.path("tuning_trials"), TRIALS, "tuning_trials")
+        return self._trials(self.spark.read.parquet(self.path("tuning_trials")), "tuning_trials")
+
+    def _trials(self, df: DataFrame, table: str) -> DataFrame:
+        check_schema(df, TRIALS, table)
         casts = {"trial": "int", "rank": "int", "max_iter": "int", "reg_param": "double",
                  "alpha": "double", "map": "double", "seconds": "double"}
         return df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in TRIALS])

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrec.operators import cells
 from sparkrec.operators.scoring import blocked_top_k
@@ -75,14 +76,25 @@ def test_augmented_items_share_one_norm(spark, vectors):
     assert max(norms) - min(norms) < 1e-9
 
 
-def test_candidate_floor_widens_the_probe(spark, vectors):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 28])
+def test_scoring_is_spread_over_tasks(spark, vectors, broadcast_bytes):
     users, items = vectors
-    u, i = frames(spark, users[:-1], items)
-    aug_items, aug_users = cells.augment_items(i), cells.augment_queries(u)
-    index = cells.build_index(aug_items, 8, seed=2)
-    exact = ranked(blocked_top_k(aug_users, aug_items, 30))
-    everything = ranked(cells.search(aug_users, aug_items, index, 30, n_probe=6))
-    assert everything == exact
+    u, i = frames(spark, [(f"{name}/{n}", v) for name, v in users for n in range(4)], items)
+    found = blocked_top_k(u, i, 5, broadcast_bytes=broadcast_bytes).withColumn("task", F.spark_partition_id())
+    assert found.select("task").distinct().count() > 1
+    assert ranked(found) == brute([(r["user_id"], r["features"]) for r in u.collect()], items, 5)
+
+
+@pytest.mark.parametrize("item_block_bytes", [2000, 1 << 26])
+def test_excluded_items_leave_before_the_cut(spark, vectors, item_block_bytes):
+    users, items = vectors
+    u, i = frames(spark, users, items)
+    draw = np.random.default_rng(3)
+    out = {name: {items[x][0] for x in draw.integers(0, len(items), 40)} for name, _ in users[::2]} | {"u001": {t for t, _ in items[:-3]}}
+    pairs = spark.createDataFrame([(name, t) for name, tracks in out.items() for t in [*tracks, "unknown"]], "user_id string, track_id string")
+    found = ranked(blocked_top_k(u, i, 20, exclude=pairs.union(pairs), item_block_bytes=item_block_bytes))
+    everything = brute(users, items, len(items))
+    assert found == {name: [t for t in full if t not in out.get(name, ())][:20] for name, full in everything.items()}
 
 
 def test_sweep_laws(spark, data_root):
