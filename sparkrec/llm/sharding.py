@@ -1,7 +1,7 @@
 """Dealing documents out to shards that are equal in bytes, tokens and rows at once, by vector bin packing.
 
-Documents with equal text go to the same shard, unless they would fill over a quarter of it: then they go in
-parts. Large groups are placed one by one, small ones in bundles, so that the number of things to place doesn't
+Documents with equal text go to the same shard, unless they are more than a shard holds: then they go in as few
+parts as fit. Large groups are placed one by one, small ones in bundles, so that the number of things to place doesn't
 grow with the data. Each, largest first, goes where the dot product of its size and the shard's residual
 capacity is highest.
 """
@@ -52,7 +52,7 @@ def shard(df: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "t
     total = rows.agg(F.sum("size")).first()[0] or 0
     groups = rows.groupBy("group").agg(F.sum("size").alias("group_size"))
     large = groups.where(F.col("group_size") * BUNDLES > total)  # fewer than there are bundles
-    parts = F.ceil(F.col("group_size") * 4 * shards / F.lit(total)).cast("long")
+    parts = F.ceil(F.col("group_size") * shards / F.lit(total)).cast("long")
     rows = rows.join(F.broadcast(large.select("group", parts.alias("parts"))), "group", "left")
     part = F.concat_ws("/", "group", F.pmod(F.xxhash64("doc_id"), "parts"))
     rows = rows.withColumn("bundle", F.coalesce(F.when(F.col("parts").isNotNull(), part),
