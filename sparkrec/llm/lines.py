@@ -75,13 +75,16 @@ def dedup_lines(df: DataFrame, least: int = 20, id_col: str = "doc_id", text_col
     """Drop each line that an earlier line repeats, exactly or, from ``least`` characters on, with one edit.
 
     Order is by ``id_col``, then by line. Gives ``doc_id``, ``text`` without the dropped lines, ``n_lines`` (before)
-    and ``n_dropped``. Blank lines stay. A null text counts as empty.
+    and ``n_dropped``. Blank lines stay. A null text counts as empty. Rows without an id are left out. Rows with
+    equal ids are documents of their own, except where the text is equal too: those are one, and each gets its result.
+    A line that goes counts for later ones as well, so a chain of lines one edit apart leaves its first only.
     """
     documents = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    lines = documents.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("at_line", "line"))
-    blank = F.concat_ws("\n", F.lit("blank"), "doc_id", "at_line")  # no line holds a line break
+    documents = documents.withColumn("version", F.xxhash64("text"))
+    lines = documents.select("doc_id", "version", F.posexplode(split_lines(F.col("text"))).alias("at_line", "line"))
+    blank = F.concat_ws("\n", F.lit("blank"), "doc_id", "version", "at_line")  # no line holds a line break
     lines = lines.withColumn("id", F.unhex(F.md5(F.when(F.trim("line") == "", blank).otherwise(F.col("line")))))
-    place = F.struct("doc_id", "at_line")
+    place = F.struct("doc_id", "version", "at_line")
     found = keep(lines.select("id", place.alias("place"), F.when(F.length("line") >= least, halves(F.col("line"))).alias("halves")),
                  "lines")
     firsts = keep(found.groupBy("id").agg(F.min("place").alias("place"), F.count("*").alias("times"),
@@ -91,7 +94,7 @@ def dedup_lines(df: DataFrame, least: int = 20, id_col: str = "doc_id", text_col
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     candidates = half.join(shared, "half", "left_semi").select("id").distinct()
     candidates = firsts.join(candidates, "id", "left_semi").select("place.*", "place")
-    near = near_lines(keep(lines.join(candidates, ["doc_id", "at_line"]).select("id", "place", "line"), "near-lines"))
+    near = near_lines(keep(lines.join(candidates, ["doc_id", "version", "at_line"]).select("id", "place", "line").distinct(), "near-lines"))
 
     fate = firsts.join(near.withColumn("near", F.lit(True)), "id", "left").where("near OR times > 1")
     fate = keep(fate.select("id", "times", F.when(F.col("near").isNull(), F.col("place")).alias("stays"),
@@ -104,10 +107,10 @@ def dedup_lines(df: DataFrame, least: int = 20, id_col: str = "doc_id", text_col
     known = F.coalesce(F.col("common"), F.col("repeated"), F.lit(False))
     stays = ~known | F.coalesce(F.col("place") == F.coalesce("first", "stays"), F.lit(False))
     marked = found.join(fate, "id", "left").select("place.*", stays.alias("stay"))
-    marks = marked.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("at_line", "stay"))).alias("marks"))
+    marks = marked.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.struct("at_line", "stay"))).alias("marks"))
     kept = F.filter(split_lines(F.col("text")), lambda _, i: F.get("marks", i)["stay"])
     dropped = F.size(F.filter("marks", lambda mark: ~mark["stay"]))
-    return documents.join(marks, "doc_id").select("doc_id", F.array_join(kept, "\n").alias("text"),
+    return documents.join(marks, ["doc_id", "version"]).select("doc_id", F.array_join(kept, "\n").alias("text"),
                                                   F.size("marks").alias("n_lines"), dropped.alias("n_dropped"))
 
 

@@ -92,3 +92,10 @@ def test_vector_links_are_those_of_brute_force(spark, monkeypatch):
     assert len(close) > 50
     for r in found:
         assert (r.n_links, r.component_id, r.kept) == (sum(r.vec_id in x for x in close), groups[r.vec_id], groups[r.vec_id] == r.vec_id)
+
+
+def test_lines_of_documents_with_equal_ids_are_kept_apart(spark):
+    rows = [(1, "alpha line one\nbeta"), (2, "gamma\nalpha line one\ndelta"), (2, "epsilon\nzeta\nbeta"), (3, "eta\ntheta"), (3, "eta\ntheta")]
+    found = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == [
+        (1, "alpha line one\nbeta"), (2, "epsilon\nzeta"), (2, "gamma\ndelta"), (3, "eta\ntheta"), (3, "eta\ntheta")]
