@@ -14,16 +14,14 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def labelled_sample(spark: SparkSession, folder: str, label: str, held: Column, rows: int, longest: int | None = None) -> DataFrame:
+def labelled_sample(spark: SparkSession, folder: str, label: str, held: Column, rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents that aren't held out.
 
-    The sample follows from the ids alone. Only its ids are broadcast. ``longest`` leaves out longer texts.
+    The sample follows from the ids alone. Only its ids are broadcast.
     """
     labels = read(spark, folder, "labels").where(F.col(label).isin(0, 1) & ~held)
     chosen = labels.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     documents = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    if longest:
-        documents = documents.where(F.length("text") <= longest)
     return keep(documents.join(F.broadcast(chosen), "doc_id"), f"{label}-sample")
 
 

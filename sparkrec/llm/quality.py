@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from sparkrec.llm.labelled import fit_logistic, held_out, labelled_sample, probability
 from sparkrec.llm.tables import map_texts, read, text_column
 
-#: At most so many labelled documents of at most so many characters are learnt from.
-SAMPLE, SAMPLE_CHARACTERS = 4_000, 50_000
+#: At most so many labelled documents are learnt from. The driver sees a stretch of so many characters of each.
+SAMPLE, STRETCH = 4_000, 50_000
 FILTERS, WIDTH, CHUNK = 16, 5, 256
 #: Bytes that must repeat, and how far back at most.
 REPEATED, BACK = 8, 32
@@ -72,8 +72,8 @@ def repeats(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5) -> QualityModel:
-    """Learn the filters on random chunks by gradient descent, then how to combine them on whole texts."""
+def fit_filters(texts: list[str], labels: np.ndarray, seed: int = 5) -> QualityModel:
+    """Learn the filters on random chunks by gradient descent. How they combine is left open."""
     draw = np.random.default_rng(seed)
     model = QualityModel(draw.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32),
                          draw.normal(0, 0.1, FILTERS).astype(np.float32), np.zeros(2 * FILTERS + 1))
@@ -109,7 +109,6 @@ def fit_quality(texts: list[str], labels: np.ndarray, seed: int = 5) -> QualityM
         constant -= RATE * float(error.sum())
         learn(model.table, gradient, speed[0])
         learn(model.repeat, (back * np.take_along_axis(repeated, best, axis=1)).sum(axis=0), speed[1])
-    model.weights = fit_logistic(np.array([model.features(t) for t in texts]), labels, ridge=1.0)
     return model
 
 
@@ -124,10 +123,18 @@ def quality_column(model: QualityModel, text_col: str = "text") -> Column:
 
 
 def quality_model(spark: SparkSession, folder: str, held: Column | None = None) -> QualityModel:
-    """Fit on the driver, on a bounded sample."""
-    held = held_out(5, 0) if held is None else held
-    rows = labelled_sample(spark, folder, "quality", held, SAMPLE, SAMPLE_CHARACTERS).orderBy("doc_id").collect()
-    return fit_quality([row.text for row in rows], np.array([row.label for row in rows]))
+    """Learn the filters on the driver, from a bounded stretch of each sampled text, and weigh them by whole texts."""
+    sample = labelled_sample(spark, folder, "quality", held_out(5, 0) if held is None else held, SAMPLE)
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - STRETCH + 1, F.lit(1))) + 1
+    stretch = F.substr("text", start.cast("int"), F.lit(STRETCH)).alias("stretch")
+    rows = sample.select("doc_id", "label", stretch).orderBy("doc_id", "stretch").collect()
+    model = fit_filters([row.stretch for row in rows], np.array([row.label for row in rows]))
+    if rows:
+        whole = map_texts(sample.select(F.struct("doc_id", "label").alias("row"), "text"),
+                          lambda: lambda texts: [(model.features(text).tolist(),) for text in texts], "features array<double>", "row")
+        known = whole.select("row.*", "features").orderBy("doc_id", "features").collect()
+        model.weights = fit_logistic(np.array([row.features for row in known]), np.array([row.label for row in known]), ridge=1.0)
+    return model
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

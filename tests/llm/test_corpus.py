@@ -40,7 +40,7 @@ def test_segments_of_a_long_harmless_text_take_linear_time():
 
 
 def test_network_sees_all_of_a_long_text():
-    model = quality.fit_quality([], np.array([]))
+    model = quality.fit_filters([], np.array([]))
     text = "ab cd ef. " * 20_000
     whole = model.features(text + "\x01\x02\x03\x04\x05")
     assert np.all(whole[quality.FILTERS:] >= model.features(text)[quality.FILTERS:] - 1e-6)
@@ -49,7 +49,7 @@ def test_network_sees_all_of_a_long_text():
 
 @pytest.mark.parametrize("more", range(1, 6))
 def test_network_reads_texts_that_end_just_after_a_block(more):
-    model = quality.fit_quality([], np.array([]))
+    model = quality.fit_filters([], np.array([]))
     text = ("ab cd ef. " * 7_000)[:quality.BLOCK + more]
     data = quality.to_array(text.encode())
     strongest = model.responses(data[None], quality.repeats(data)[None])[0].max(axis=0)
@@ -67,6 +67,24 @@ def test_shards_are_equal_and_keep_copies_together(spark):
     assert sharding.shard(df.limit(0), 6).count() == 0
 
 
+def test_a_group_of_copies_is_split_only_if_it_exceeds_a_shard(spark):
+    texts = ["fills most of a shard " * 3] * 60 + [f"{i} some other text of its own" for i in range(300)] + ["larger than a shard"] * 900
+    placed = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).toPandas()
+    groups = placed.groupby("text_crc32").agg({"shard": "nunique", "size": "sum"})
+    share = placed["size"].sum() / 4
+    assert (groups["shard"] <= np.ceil(groups["size"] / share)).all() and groups["size"].max() > share
+
+
+def test_long_labelled_texts_are_learnt_from(spark, tmp_path):
+    draw = np.random.default_rng(2)  # texts made up for the test
+    texts = [" ".join(draw.choice(["fine", "good", "text"] if i % 2 else ["#x#", "$y$", "%z%"], 40 if i % 5 else 15_000)) for i in range(60)]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    long = [(i, i % 2) for i in range(0, 60, 5)]  # only long ones have labels
+    spark.createDataFrame(long, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    model = quality.quality_model(spark, str(tmp_path))
+    assert all((model.probability(t) > 0.5) == bool(i % 2) for i, t in enumerate(texts))
+
+
 def test_shards_are_equal_in_tokens_of_texts_without_spaces(spark):
     texts = [f"{i:03}" + ("漢字かな" * 50 if i % 3 else "international" * 46 + "in") for i in range(120)]
     placed = sharding.shard(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).toPandas()
