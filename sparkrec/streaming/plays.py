@@ -7,8 +7,9 @@ resumes where it stopped:
 * ingest - a streaming aggregation keyed by event_id keeps the earliest arrival
   of every event in the state store; each micro-batch appends only the events
   first seen in it, to its own folder of the clean table, and a replayed batch
-  whose folder is already committed appends nothing. Unusable events go to a
-  quarantine table.
+  whose folder is already committed appends nothing. When a later batch brings an
+  earlier arrival of a stored event, that row goes to a table of corrections, which
+  readers of the clean table apply. Unusable events go to a quarantine table.
 * play counts - the clean event table is itself read as a stream (each event
   once, its earliest arrival); counts are kept in the aggregation state, and
   each batch's changed pairs are upserted into a changelog table (one folder
@@ -79,7 +80,7 @@ def _run(writer, checkpoint: str) -> None:
 # --- ingest -----------------------------------------------------------------------------------
 
 def first_arrival_state(usable: DataFrame) -> DataFrame:
-    """Per event_id: the earliest arrival seen so far and when the id was first and last seen.
+    """Per event_id: the earliest arrival seen so far, when that row was seen, and when the id was first and last seen.
 
     A streaming aggregation keeps one row per event id in the state store, so
     each micro-batch costs work in proportion to its own rows. In update mode an
@@ -87,22 +88,23 @@ def first_arrival_state(usable: DataFrame) -> DataFrame:
     in this micro-batch (``current_timestamp()`` is fixed per micro-batch).
     """
     row = F.struct(*[F.col(c) for c in plays.PLAY_COLS])
+    earliest = F.min(F.struct("ingested_at", "_seen", row.alias("row")))
     return (usable.withColumn("_seen", F.current_timestamp())
                   .groupBy("event_id")
-                  .agg(F.min_by(row, F.col("ingested_at")).alias("_e"), F.min("_seen").alias("_first"),
-                       F.max("_seen").alias("_last")))
+                  .agg(earliest.alias("_best"), F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+                  .select("event_id", F.col("_best.row").alias("_e"), F.col("_best._seen").alias("_of"), "_first", "_last"))
 
 
-def _append_new_events(clean_path: str):
+def _store_events(clean_path: str, corrections_path: str):
+    """Append a batch's new events, and the rows that replace stored ones as they arrived earlier."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{clean_path}/batch_id={int(batch_id)}"
-        if committed(spark, target):
-            return  # a replay of a batch whose rows are already stored
-        new = batch.where(F.col("_first") == F.col("_last")).select(
-            *[F.col(f"_e.{c}").alias(c) for c in plays.PLAY_COLS])
-        # Only an unfinished attempt of this same batch can be in the way; it is replaced.
-        new.write.mode("overwrite").parquet(target)
+        new = F.col("_first") == F.col("_last")
+        corrected = ~new & (F.col("_of") == F.col("_last"))
+        for path, rows in ((corrections_path, batch.where(corrected)), (clean_path, batch.where(new))):
+            target = f"{path}/batch_id={int(batch_id)}"
+            if not committed(batch.sparkSession, target):  # else a replay of a batch whose rows are already stored
+                # Only an unfinished attempt of this same batch can be in the way; it is replaced.
+                rows.select(*[F.col(f"_e.{c}").alias(c) for c in plays.PLAY_COLS]).write.mode("overwrite").parquet(target)
     return write
 
 
@@ -110,20 +112,24 @@ def ingest(stream: DataFrame, out: str) -> tuple[str, str]:
     """Append clean events to ``out/clean`` and unusable ones to ``out/quarantine``.
 
     ``out/clean`` holds one folder per micro-batch with the events first seen in
-    it; each event id is stored once, as its earliest arrival.
+    it. ``out/clean-corrections`` holds rows of stored events that arrived earlier but came in a later batch.
     """
     out = out.rstrip("/")
     ok = plays.usable(stream)
     _run(stream.where(~ok | ok.isNull()).writeStream.format("parquet").option("path", f"{out}/quarantine"),
          f"{out}/_checkpoints/quarantine")
     firsts = first_arrival_state(stream.where(ok))
-    _run(firsts.writeStream.outputMode("update").foreachBatch(_append_new_events(f"{out}/clean")),
+    _run(firsts.writeStream.outputMode("update").foreachBatch(_store_events(f"{out}/clean", f"{out}/clean-corrections")),
          f"{out}/_checkpoints/clean")
     return f"{out}/clean", f"{out}/quarantine"
 
 
 def read_clean(spark: SparkSession, clean: str) -> DataFrame:
-    return spark.read.schema(PLAY_SCHEMA).parquet(clean).select(*plays.PLAY_COLS)
+    """Each event once, as its earliest arrival. ``clean`` is the folder that :func:`ingest` returns."""
+    stored = spark.read.schema(PLAY_SCHEMA).parquet(clean).select(*plays.PLAY_COLS)
+    corrections = spark.read.schema(PLAY_SCHEMA).parquet(f"{clean}-corrections").select(*plays.PLAY_COLS)
+    return stored.join(corrections.select("event_id"), "event_id", "left_anti").select(*plays.PLAY_COLS).unionByName(
+        plays.first_arrivals(corrections))
 
 
 def stream_ingest_plays(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def test_ingest_and_counts_resume_without_loss_or_doubles(spark, data_root, tmp_
 def test_replayed_batch_appends_nothing(spark, data_root, tmp_path):
     raw = spark.read.parquet(f"{data_root}/odd/play_log.parquet")
     batch = streaming.first_arrival_state(raw.where(plays.usable(raw)))
-    write = streaming._append_new_events(str(tmp_path / "clean"))
+    write = streaming._store_events(str(tmp_path / "clean"), str(tmp_path / "clean-corrections"))
     write(batch, 0)
     write(batch, 0)
     stored = streaming.read_clean(spark, str(tmp_path / "clean"))
@@ -79,3 +81,22 @@ def test_hourly_plays_resume_after_a_stop(spark, data_root, tmp_path):
     want = streaming.hourly_counts(on_time)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert spark.read.parquet(late).select("event_id").distinct().count() == events.count() - on_time.count()
+
+
+def test_an_earlier_arrival_in_a_later_batch_replaces_the_stored_one(spark, tmp_path):
+    # Play events made up for the test; each file is a batch.
+    def at(hour):
+        return dt.datetime(2026, 6, 1, hour)
+
+    def row(event, hour, source):
+        return event, "u", "t", at(1), 10, source, at(hour)
+
+    batches = [[row(1, 5, "late"), row(2, 4, "only")], [row(1, 2, "earlier"), row(1, 3, "no"), row(3, 9, "late")],
+               [row(1, 1, "earliest"), row(2, 6, "no"), row(3, 9, "late")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, streaming.PLAY_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed/{i}.parquet")
+        stream = streaming.play_stream(spark, f"{tmp_path}/feed/*.parque[t]")
+        clean, _ = streaming.ingest(stream, f"{tmp_path}/out")
+    found = streaming.read_clean(spark, clean).orderBy("event_id").collect()
+    assert [(r["event_id"], r["source"]) for r in found] == [(1, "earliest"), (2, "only"), (3, "late")]
+    assert spark.read.parquet(clean).count() == 3  # so that running counts see each event once
