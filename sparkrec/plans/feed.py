@@ -20,6 +20,11 @@ def duplicate_play_events(spark: SparkSession, base: str) -> DataFrame:
     return plays.repeated_events(Tables(spark, base).plays())
 
 
+def autoplay_next_tracks(spark: SparkSession, base: str, gap_seconds: int = 1_800) -> DataFrame:
+    """What listeners play right after each track, so that a player can continue by itself."""
+    return plays.next_tracks(plays.clean_events(Tables(spark, base).plays()), gap_seconds)
+
+
 def old_counts(train: DataFrame) -> DataFrame:
     """Training pairs with every column present; a pair with several rows keeps its largest count."""
     return (train.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull() & F.col("count").isNotNull())
@@ -97,6 +102,16 @@ SELECT CAST(timezone('UTC', played_at) AS DATE) AS play_date, COUNT(*) AS events
 FROM e GROUP BY 1
 """
 
+AUTOPLAY_NEXT_TRACKS_SQL = f"""
+WITH e AS (SELECT track_id, played_at, lead(track_id) OVER w AS next_track_id, lead(played_at) OVER w AS next_at
+           FROM ({CLEAN_EVENTS_SQL}) c WINDOW w AS (PARTITION BY user_id ORDER BY played_at, event_id)),
+t AS (SELECT track_id, next_track_id, count(*) AS times FROM e
+      WHERE next_at - played_at <= INTERVAL 30 MINUTE AND next_track_id <> track_id GROUP BY ALL)
+SELECT track_id, CAST(row_number() OVER (PARTITION BY track_id ORDER BY times DESC, next_track_id) AS INTEGER) AS pos,
+       next_track_id, times, times / sum(times) OVER (PARTITION BY track_id) AS share
+FROM t QUALIFY pos <= 10
+"""
+
 DUPLICATE_PLAY_EVENTS_SQL = """
 WITH d AS (SELECT event_id, COUNT(*) AS kinds FROM (SELECT DISTINCT * FROM play_log WHERE event_id IS NOT NULL)
            GROUP BY event_id)
