@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from sparkrec.plans import feed, prepare, reports, retrieval, trial_log
+from sparkrec.plans import catalog, feed, modeling, prepare, reports, retrieval, trial_log
 
 
 def plan_text(df) -> str:
@@ -32,6 +32,9 @@ JOBS = {
     "augment_items": retrieval.augment_items,
     "recommend_top_k": retrieval.recommend_top_k,
     "exact_top_k": retrieval.exact_top_k,
+    "train_and_recommend": modeling.train_and_recommend,
+    "error_analysis": catalog.error_analysis,
+    "autoplay_next_tracks": feed.autoplay_next_tracks,
     "average_precision": retrieval.average_precision,
     "mean_average_precision": retrieval.mean_average_precision,
     "late_arrival_report": feed.late_arrival_report,
@@ -47,7 +50,8 @@ BOUNDED_SINGLE_PARTITION = {"top_tracks", "popularity_baseline_map", "mean_avera
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_no_pairs_no_row_udfs_no_funnel(spark, data_root, name):
-    text = plan_text(JOBS[name](spark, f"{data_root}/sf0.01"))
+    # Of the smaller folders, some hold too few listeners for more than one block.
+    text = plan_text(JOBS[name](spark, f"{data_root}/sf0.1"))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
     if name not in BOUNDED_SINGLE_PARTITION:
