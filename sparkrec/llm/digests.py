@@ -12,9 +12,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrec.llm.tables import keep, read
+from sparkrec.llm.tables import join_heavy, keep, read
 from sparkrec.session import new_work_dir
 
+#: A new index has a bucket for so many rows, and ``BUCKETS`` at least.
+BUCKET_ROWS, BUCKETS = 1_000_000, 64
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -32,7 +35,7 @@ def digests(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 class DigestIndex:
     """Which document stands for each text, in a folder. Opening an existing folder again continues it."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.spark, self.buckets, self.name = spark, buckets, f"digests_{uuid.uuid4().hex}"
         spark.sql(f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{folder}'")
@@ -45,14 +48,16 @@ class DigestIndex:
 
         Of equal new texts the one with the most code points stands for all, then that with the smallest id,
         unless the index has the text already. ``group_size`` counts the new rows. Deduplicating
-        the same rows again gives the same result.
+        the same rows again gives the same result. Texts that very many rows share are looked up in a bounded
+        broadcast, so their rows don't meet in one task. ``rows`` is read several times.
         """
         best = F.min(F.struct((-F.col("points")).alias("points"), "doc_id"))["doc_id"]
         groups = keep(rows.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")
         new = groups.join(self.table(), "digest", "left_anti").select("digest", "keep_id")
         new.repartition(self.buckets, "digest").write.insertInto(self.name)
         self.spark.catalog.refreshTable(self.name)
-        return rows.join(groups.drop("keep_id").join(self.table(), "digest"), "digest")
+        found = groups.drop("keep_id").join(self.table(), "digest").withColumn("times", F.col("group_size"))
+        return join_heavy(rows, keep(found, "digest-results"), "digest", "times")
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
@@ -61,7 +66,8 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
     Gives ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``. Null and blank texts are equal.
     """
     rows = keep(digests(df), "digests")
-    found = DigestIndex(df.sparkSession, new_work_dir(df.sparkSession, "digest-index")).deduplicate(rows)
+    buckets = max(BUCKETS, rows.count() // BUCKET_ROWS)
+    found = DigestIndex(df.sparkSession, new_work_dir(df.sparkSession, "digest-index"), buckets).deduplicate(rows)
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                         F.lower(F.hex("digest")).alias("text_sha256"))
 

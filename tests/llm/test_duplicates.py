@@ -7,6 +7,8 @@ import duckdb
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from sparkrec.llm import digests, fingerprints, lines, vectors
 from sparkrec.llm.components import connected_components
 from sparkrec.session import new_work_dir
@@ -49,6 +51,14 @@ def test_fingerprint_of_few_or_no_words():
     assert fingerprints.fingerprint("One Two") == fingerprints.fingerprint("one\ttwo ") != 0
 
 
+def test_rows_of_a_very_common_text_stay_in_many_tasks(spark):
+    rows = spark.range(0, 3_000, 1, 6).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'same', concat('text ', id)) AS text")
+    found = digests.exact_duplicates(rows).withColumn("task", F.spark_partition_id()).toPandas()
+    common = found[found.group_size > 1]
+    assert len(found) == 3_000 and len(common) == 1_000 and set(common.keep_id) == {0}
+    assert common.task.nunique() > 1
+
+
 def test_digests_match_sql_on_odd_rows(spark, data_root):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM '{data_root}/odd/documents.parquet'")
