@@ -9,6 +9,7 @@ from sparkrec.operators import plays
 from sparkrec.operators.fold_in import fold_in
 from sparkrec.session import checkpoint_root, new_work_dir
 from sparkrec.sources.models import FactorModel
+from sparkrec.sources.play_counts import PlayCounts
 from sparkrec.sources.tables import Tables
 
 
@@ -31,39 +32,11 @@ def old_counts(train: DataFrame) -> DataFrame:
                  .groupBy("user_id", "track_id").agg(F.max("count").alias("count")))
 
 
-def merge_plays(spark: SparkSession, triples: str, ledger: str | None, feed: DataFrame, out: str,
-                ledger_out: str) -> tuple[DataFrame, DataFrame]:
-    """Fold the feed into the stored triples table at ``triples``; write the result to ``out``.
-
-    ``ledger`` holds the event ids already merged: they are anti-joined away, so
-    running the same feed again adds nothing. The new ledger goes to ``ledger_out``.
-    """
-    events = plays.clean_events(feed)
-    if ledger is not None:
-        events = events.join(spark.read.parquet(ledger), "event_id", "left_anti")
-    # Counted plays and the ledger both come from these events: clean the feed once.
-    checkpoint_root(spark)
-    events = events.checkpoint()
-    new = events.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("plays"))
-    old = spark.read.parquet(triples)
-    merged = old.join(new, ["user_id", "track_id"], "full_outer").select(
-        "user_id", (F.coalesce("count", F.lit(0)) + F.coalesce("plays", F.lit(0))).cast("bigint").alias("count"),
-        "track_id")
-    merged.write.mode("errorifexists").parquet(out)
-    done = events.select("event_id")
-    if ledger is not None:
-        done = spark.read.parquet(ledger).unionByName(done)
-    done.write.mode("errorifexists").parquet(ledger_out)
-    return spark.read.parquet(out), spark.read.parquet(ledger_out)
-
-
 def merge_play_counts_into_train(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Training counts plus new plays per (user_id, track_id); idempotent per feed."""
     t = Tables(spark, base)
-    root = (out or new_work_dir(spark, "merged-triples")).rstrip("/")
-    old_counts(t.train()).select("user_id", "count", "track_id").write.mode("errorifexists").parquet(f"{root}/v0")
-    merged, _ = merge_plays(spark, f"{root}/v0", None, t.plays(), f"{root}/v1", f"{root}/ledger-v1")
-    return merged
+    checkpoint_root(spark)
+    return PlayCounts(spark, out or new_work_dir(spark, "play-counts")).start(old_counts(t.train())).merge(t.plays())
 
 
 def refresh_user_vectors(spark: SparkSession, base: str, model_dir: str | None = None) -> DataFrame:

@@ -103,12 +103,12 @@ def downsample_train(spark: SparkSession, base: str, fraction: float = 0.05, see
                      n_files: int | None = None, out: str | None = None) -> DataFrame:
     """Distinct training rows of held-out listeners plus a 5% sample, written clustered by listener.
 
-    ``n_files`` defaults to one file per two million input rows.
+    ``n_files`` defaults to one file per two million kept rows. Equal rows have the same listener, so the one
+    shuffle that clusters the rows also removes repeats.
     """
     t = Tables(spark, base)
-    train = t.train()
-    n_files = n_files or file_count(train.count())
-    small = sampling.downsample(train, [t.validation(), t.test()], fraction, seed, cluster_partitions=n_files)
+    kept = sampling.kept_rows(t.train(), [t.validation(), t.test()], fraction, seed)
+    small = kept.repartition(n_files or file_count(kept.count()), "user_id").distinct()
     out = out or new_work_dir(spark, "downsampled")
     small.write.mode("errorifexists").option("maxRecordsPerFile", 0).parquet(out)
     return spark.read.parquet(out).select("user_id", "count", "track_id")

@@ -1,10 +1,12 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sparkrec.operators import plays
 from sparkrec.plans import feed
+from sparkrec.sources.play_counts import PlayCounts
 from sparkrec.streaming import plays as streaming
 
 
@@ -51,15 +53,25 @@ def test_replayed_batch_appends_nothing(spark, data_root, tmp_path):
     assert stored.exceptAll(plays.clean_events(raw).select(*stored.columns)).count() == 0
 
 
-def test_merging_the_same_feed_twice_adds_nothing(spark, data_root, tmp_path):
+def test_merging_survives_a_stop_and_a_repeated_feed(spark, data_root, tmp_path, monkeypatch):
     base = f"{data_root}/odd"
-    train = spark.read.parquet(f"{base}/listens_train.parquet")
-    root = str(tmp_path / "m")
-    feed.old_counts(train).select("user_id", "count", "track_id").write.parquet(f"{root}/v0")
+    old = feed.old_counts(spark.read.parquet(f"{base}/listens_train.parquet"))
     log = spark.read.parquet(f"{base}/play_log.parquet")
-    once, ledger = feed.merge_plays(spark, f"{root}/v0", None, log, f"{root}/v1", f"{root}/l1")
-    twice, _ = feed.merge_plays(spark, f"{root}/v1", f"{root}/l1", log, f"{root}/v2", f"{root}/l2")
-    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+    expected = feed.merge_play_counts_into_train(spark, base)
+    store = PlayCounts(spark, str(tmp_path / "counts")).start(old)
+
+    def stop(self, number, folder):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(PlayCounts, "_commit", stop)
+        with pytest.raises(InterruptedError):
+            store.merge(log)
+    assert store.counts().exceptAll(old.select("user_id", "count", "track_id")).isEmpty()
+    half = log.where("event_id % 2 = 0")
+    for part in (half, log, half):
+        store.merge(part)
+    assert store.counts().exceptAll(expected).isEmpty() and expected.exceptAll(store.counts()).isEmpty()
 
 
 def test_hourly_plays_resume_after_a_stop(spark, data_root, tmp_path):
