@@ -104,6 +104,29 @@ def test_vector_links_are_those_of_brute_force(spark, monkeypatch):
         assert (r.n_links, r.component_id, r.kept) == (sum(r.vec_id in x for x in close), groups[r.vec_id], groups[r.vec_id] == r.vec_id)
 
 
+def test_vector_links_of_a_group_cut_into_cells_are_those_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK", 8)
+    assert vectors.cuts_and_trials(3_000, 0.98, 1e-9, 8)[0] > 0
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(750, 24))
+    made = (np.repeat(centres, 4, axis=0) + draw.normal(scale=0.1, size=(3_000, 24)))
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(made)], "vec_id long, embedding array<double>, label int")).collect()
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    close = np.argwhere(np.triu(unit @ unit.T >= 0.98, 1)).tolist()
+    groups, links = list(range(len(made))), np.bincount(np.ravel(close), minlength=len(made))
+    for _ in range(4):
+        for a, b in close:
+            groups[a] = groups[b] = min(groups[a], groups[b])
+    assert len(close) > 1_000
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (links[i], groups[i]) for i in range(len(made))}
+
+
+def test_copies_of_a_vector_hardly_grow_with_its_group():
+    trials = [vectors.cuts_and_trials(10 ** n, 0.98, 1e-9, vectors.BLOCK)[1] for n in (3, 6, 9, 12)]
+    assert trials[0] == 1 and trials == sorted(trials) and trials[-1] < 400
+
+
 def test_lines_of_documents_with_equal_ids_are_kept_apart(spark):
     rows = [(1, "alpha line one\nbeta"), (2, "gamma\nalpha line one\ndelta"), (2, "epsilon\nzeta\nbeta"), (3, "eta\ntheta"), (3, "eta\ntheta")]
     found = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
