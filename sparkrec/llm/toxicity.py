@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkrec.llm.chunks import Memo
 from sparkrec.llm.labelled import fit_logistic, held_out, labelled_sample, probability
-from sparkrec.llm.tables import map_texts, read, text_column
+from sparkrec.llm.tables import keep, map_texts, read, text_column
 
 #: At most so many labelled documents are learnt from.
 SAMPLE = 12_000
@@ -122,32 +122,49 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
 
 
 def calibrate(model: ToxicityModel, rows: DataFrame) -> ToxicityModel:
-    """Fit the extreme-value distribution to harmless documents (``label`` 0), and the probability to all."""
-    def start():
+    """Fit the extreme-value distribution to harmless documents (``label`` 0), and the probability to all.
+
+    The driver gets a histogram of word scores and one number for each document, however long the texts are.
+    """
+    def summaries():
         scores_of = word_scorer(model)
-        return lambda texts: [(len(s), s[s != -COST].tolist(), [x for _, _, x in segments(s)]) for s in scores_of(texts)]
+        return lambda texts: (summary(scores) for scores in scores_of(texts))
 
-    seen = map_texts(rows, start, "words int, scores array<double>, passages array<double>", "label").collect()
-    harmless = [row for row in seen if not row.label]
-    scores, words = np.array([x for row in harmless for x in row.scores]), sum(row.words for row in harmless)
+    harmless = keep(map_texts(rows.where("label = 0"), summaries, "words int, best double, scores array<double>, times array<int>", "label"), "harmless-scores")
+    histogram = harmless.select(F.explode(F.arrays_zip("scores", "times")).alias("x")).groupBy("x.scores").agg(F.sum("x.times").alias("times"))
+    scores, times = (c.to_numpy() for c in histogram.orderBy("scores").toArrow().columns)
     if scores.size and scores.max() > 0:
-        model.rate = growth_rate(scores, words - len(scores))
-        best = [model.rate * max(row.passages, default=0.0) - math.log(max(1, row.words)) for row in harmless]
-        model.scale = math.exp(np.mean(best) - np.euler_gamma)
-    if seen:
-        excess = np.array([[model.excess(row.passages, row.words)] for row in seen])
-        slope, constant = fit_logistic(excess, np.array([row.label for row in seen])).tolist()
+        words = harmless.agg(F.sum("words")).first()[0]
+        model.rate = growth_rate(scores, times, words - times.sum())
+        above = model.rate * F.col("best") - F.log(F.greatest(F.lit(1), "words"))
+        model.scale = math.exp(harmless.agg(F.avg(above)).first()[0] - np.euler_gamma)
+
+    def excesses():
+        scores_of = word_scorer(model)
+        return lambda texts: ((model.excess([x for _, _, x in segments(s)], len(s)),) for s in scores_of(texts))
+
+    if seen := map_texts(rows, excesses, "excess double", "label").collect():
+        slope, constant = fit_logistic(np.array([[row.excess] for row in seen]), np.array([row.label for row in seen])).tolist()
         model.weights = [max(slope, 0.0), constant]  # more toxic passages never make a text look less toxic
     return model
 
 
-def growth_rate(scores: np.ndarray, others: int) -> float:
+def summary(scores: np.ndarray) -> tuple[int, float, list[float], list[int]]:
+    """Words of a text, its best segment, and how often each score but that of unknown words occurs.
+
+    Scores have four significant digits, which bounds how many differ in a corpus.
+    """
+    values, times = np.unique(scores[scores != -COST], return_counts=True)
+    return len(scores), max((x for _, _, x in segments(scores)), default=0.0), [float(f"{x:.4g}") for x in values], times.tolist()
+
+
+def growth_rate(scores: np.ndarray, times: np.ndarray, others: int) -> float:
     """The positive rate at which exp(rate * score) has mean 1 over all words; ``others`` have only their cost."""
     low, high = 1e-3, 50.0
     for _ in range(60):
         rate = (low + high) / 2
-        mean = (np.exp(np.minimum(rate * scores, 700)).sum() + others * math.exp(-rate * COST)) / (len(scores) + others)
-        low, high = (low, rate) if mean > 1 else (rate, high)
+        total = (times * np.exp(np.minimum(rate * scores, 700))).sum() + others * math.exp(-rate * COST)
+        low, high = (low, rate) if total > times.sum() + others else (rate, high)
     return low
 
 
