@@ -79,29 +79,69 @@ def top_k_in_block(q_ids, Q, i_ids, I, k: int, with_distance: bool, excluded: li
     return out_q, out_pos, out_i, out_dot, out_dist
 
 
-def block_scorer(k: int, with_distance: bool):
-    schema = pa.schema([("_qid", pa.string()), ("_pos", pa.int32()), ("_iid", pa.string()),
-                        ("_dot", pa.float64()), ("_dist", pa.float64())])
+def _ranked_batch(q: list, pos: list, iid: list, dot: list, dist: list) -> pa.RecordBatch:
+    """Pieces of ranked lists as one batch of rows; distances are null where there are none."""
+    dots = np.concatenate(dot)
+    distances = np.concatenate(dist) if dist else np.full(len(dots), np.nan)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate(q).tolist(), pa.string()), pa.array(np.concatenate(pos)),
+         pa.array(np.concatenate(iid).tolist(), pa.string()), pa.array(dots),
+         pa.array(distances, mask=np.isnan(distances))], names=["_qid", "_pos", "_iid", "_dot", "_dist"])
+
+
+def best_of(pieces: list[tuple], k: int) -> tuple:
+    """The ``k`` best of several lists (item ids, dot products, distances), ties to the smaller id."""
+    ids, dots, dists = (np.concatenate(column) for column in zip(*pieces))
+    if len(dots) > k:
+        among = dots >= np.partition(dots, len(dots) - k)[len(dots) - k]
+        ids, dots, dists = ids[among], dots[among], dists[among]
+    by_id = np.argsort(ids, kind="stable")
+    order = by_id[np.argsort(-dots[by_id], kind="stable")][:k]
+    return ids[order], dots[order], dists[order]
+
+
+def merging_scorer(k: int, with_distance: bool):
+    """Scores pairs of blocks that come sorted by query block, and gives each query's ``k`` best over all of them."""
+    def ranked(held: dict) -> pa.RecordBatch:
+        best = {q: best_of(pieces, k) for q, pieces in held.items()}
+        ids, dots, dists = zip(*best.values())
+        return _ranked_batch([np.repeat(np.array([q], object), len(i)) for q, i in zip(best, ids)],
+                             [np.arange(1, len(i) + 1, dtype=np.int32) for i in ids], ids, dots, dists)
 
+    def score_pairs(batches):
+        held, current = {}, None
+        for batch in batches:
+            queries, items = batch.column("_queries"), batch.column("_items")
+            for r, block in enumerate(batch.column("_qb").to_pylist()):
+                if block != current and held:
+                    yield ranked(held)
+                    held = {}
+                current = block
+                q_ids, Q, excluded = _unpack(queries[r])
+                i_ids, I, _ = _unpack(items[r])
+                q, _, iid, dot, dist = top_k_in_block(q_ids, Q, i_ids, I, k, with_distance, excluded)
+                for at, own in enumerate(q):
+                    if len(own):
+                        pieces = held.setdefault(own[0], [])
+                        pieces.append((iid[at], dot[at], dist[at] if dist else np.full(len(own), np.nan)))
+                        if len(pieces) > 4:  # so that a query never holds more than a few times k items
+                            pieces[:] = [best_of(pieces, k)]
+        if held:
+            yield ranked(held)
+
+    return score_pairs
+
+
+def block_scorer(k: int, with_distance: bool):
     def score_pairs(batches):
         for batch in batches:
             queries, items = batch.column("_queries"), batch.column("_items")
             for r in range(batch.num_rows):
                 q_ids, Q, excluded = _unpack(queries[r])
                 i_ids, I, _ = _unpack(items[r])
-                q, pos, iid, dot, dist = top_k_in_block(q_ids, Q, i_ids, I, k, with_distance, excluded)
-                if not q:
-                    continue
-                dot_all = np.concatenate(dot)
-                if with_distance:
-                    dist_all = np.concatenate(dist)
-                    dist_col = pa.array(dist_all, mask=np.isnan(dist_all))
-                else:
-                    dist_col = pa.nulls(len(dot_all), pa.float64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(q).tolist(), pa.string()), pa.array(np.concatenate(pos)),
-                     pa.array(np.concatenate(iid).tolist(), pa.string()), pa.array(dot_all), dist_col],
-                    schema=schema)
+                found = top_k_in_block(q_ids, Q, i_ids, I, k, with_distance, excluded)
+                if found[0]:
+                    yield _ranked_batch(*found)
 
     return score_pairs
 

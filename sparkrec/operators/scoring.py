@@ -13,9 +13,9 @@ computes the block's score matrix with NumPy and keeps only each query's k best.
   with much work behind them are otherwise merged into one task.
 * Query blocks are sized per cell from its query count, so a hot cell becomes
   many blocks rather than one huge task.
-* When a query meets more than one item block (several blocks in a cell, or
-  several probed cells) the partial lists are merged by a per-query window limited
-  to k rows; with one block per query the task output is already final.
+* A query that probes several cells meets them all in one task, which merges its
+  lists and passes on k rows. Where the item blocks are too large to broadcast, or a
+  search without cells has several, a per-query window merges the partial lists.
 
 Scores are dot products in double precision computed from the stored floats.
 Ties go to the smaller item id (binary order), also inside a block.
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkrec.operators.kernels import block_scorer
+from sparkrec.operators.kernels import block_scorer, merging_scorer
 from sparkrec.operators.sizing import DEFAULT_BROADCAST_BYTES
 from sparkrec.session import checkpoint_root
 
@@ -44,6 +44,8 @@ QUERY_BLOCK_ROWS = 2048
 MIN_QUERY_BLOCK_ROWS = 32
 # Most tasks that block pairs are dealt to.
 MAX_TASKS = 20_000
+# Most rows (query, probed cell) of the queries whose lists one task merges at a time.
+MERGED_ROWS = 8_192
 
 PARTIAL_SCHEMA = "_qid string, _pos int, _iid string, _dot double, _dist double"
 
@@ -106,6 +108,11 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
         plan_rows.append((int(row["_cell"]), n_ib, n_qb))
         item_bytes += row["_ni"] * vec_bytes
         single_block = single_block and n_ib == 1
+    merged = query_cell is not None and item_bytes <= broadcast_bytes
+    if merged:  # a query is in the same block for every cell
+        rows = sum(row["_nq"] for row in stats)
+        n_qb = max(math.ceil(rows / MERGED_ROWS), min(cores, math.ceil(rows / MIN_QUERY_BLOCK_ROWS)))
+        plan_rows = [(cell, n_ib, n_qb) for cell, n_ib, _ in plan_rows]
     if query_cell is None and item_cell is None:
         _, n_ib, n_qb = plan_rows[0]
         items_sized = i.withColumn("_nib", F.lit(n_ib))
@@ -125,6 +132,11 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
                      .agg(F.collect_list(F.struct(*map(F.expr, query))).alias("_queries"))
                      .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.col("_nib") - 1))))
     n_pairs = min(sum(n_ib * n_qb for _, n_ib, n_qb in plan_rows), MAX_TASKS)
+    if merged:
+        tasks = min(n_qb, MAX_TASKS)
+        sorted_blocks = query_blocks.repartitionById(tasks, F.col("_qb") % tasks).sortWithinPartitions("_qb")
+        pairs = sorted_blocks.join(F.broadcast(item_blocks), on=["_cell", "_ib"]).select("_qb", "_queries", "_items")
+        return pairs.mapInArrow(merging_scorer(k, with_distance), PARTIAL_SCHEMA).select(*result_cols)
     if item_bytes <= broadcast_bytes:
         pairs = query_blocks.repartition(n_pairs).join(F.broadcast(item_blocks), on=["_cell", "_ib"])
     else:

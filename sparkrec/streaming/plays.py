@@ -16,7 +16,7 @@ resumes where it stopped:
   per batch, rewritten on replay); the current table is the latest row of every
   pair.
 * hourly plays - over the clean event stream, events more than 2 hours late go
-  to a side table; the others are counted per track and UTC hour by two chained
+  to a side table, and so do events whose hour earlier batches have closed; the others are counted per track and UTC hour by two chained
   window aggregations (per listener, then per track), and each hour is emitted
   once, when the watermark has passed it. At the end of a bounded
   input no later data can arrive, so the hours still open are closed by the
@@ -49,7 +49,7 @@ PLAY_SCHEMA = T.StructType([
 LATE_SECONDS = 2 * 3600
 # Event-time slack of the watermark beyond the 2-hour lateness rule, so that an
 # on-time event is never behind the watermark even with small clock differences.
-WATERMARK = "3 hours"
+WATERMARK_SECONDS = 3 * 3600
 
 
 def play_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -229,15 +229,46 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 HOURS_SCHEMA = "track_id string, window_start timestamp, plays bigint, listeners bigint"
 
 
+def _place_events(placed_path: str, highest_path: str):
+    """Store a batch's events with ``behind``: whether the watermark of earlier batches has closed their hour."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, number = batch.sparkSession, int(batch_id)
+        before = spark.read.parquet(f"{highest_path}/batch_id={number - 1}").first()[0] if number else None
+        played = F.unix_seconds("played_at")
+        hour_end = played - F.pmod(played, F.lit(3600)) + 3600
+        behind = F.coalesce(hour_end <= F.lit(before).cast("bigint") - WATERMARK_SECONDS, F.lit(False))
+        highest = batch.agg(F.greatest(F.max(played), F.lit(before).cast("bigint")).alias("highest"))
+        for path, rows in ((placed_path, batch.withColumn("behind", behind)), (highest_path, highest)):
+            target = f"{path}/batch_id={number}"
+            if not committed(spark, target):  # else a replay of a batch that is already stored
+                # Only an unfinished attempt of this same batch can be in the way; it is replaced.
+                rows.write.mode("overwrite").parquet(target)
+    return write
+
+
+PLACED_SCHEMA = T.StructType([*PLAY_SCHEMA.fields, T.StructField("behind", T.BooleanType())])
+
+
+def behind_watermark(spark: SparkSession, out: str) -> DataFrame:
+    """Events that were on time but came to :func:`hourly_plays` after their hour was closed; no hour counts them."""
+    placed = spark.read.schema(PLACED_SCHEMA).parquet(f"{out.rstrip('/')}/placed")
+    return placed.where("behind").select(*plays.PLAY_COLS)
+
+
 def hourly_plays(events: DataFrame, out: str):
     """Count a stream of clean events per track and hour; late events go to ``out/late``.
 
+    Events on time are first stored with whether their hour is still open (see :func:`behind_watermark`), so that
+    each is either counted or known to be left out.
     Returns the folder of emitted hours, the late folder and the finished query.
     """
     out = out.rstrip("/")
     _run(events.where(_is_late()).writeStream.format("parquet").option("path", f"{out}/late"),
          f"{out}/_checkpoints/late")
-    on_time = events.where(~_is_late()).withWatermark("played_at", WATERMARK)
+    _run(events.where(~_is_late()).writeStream.foreachBatch(_place_events(f"{out}/placed", f"{out}/highest")),
+         f"{out}/_checkpoints/placed")
+    placed = events.sparkSession.readStream.schema(PLACED_SCHEMA).parquet(f"{out}/placed")
+    on_time = placed.where("NOT behind").select(*plays.PLAY_COLS).withWatermark("played_at", f"{WATERMARK_SECONDS} seconds")
     query = _run(hourly_counts(on_time).writeStream.outputMode("append").format("parquet")
                  .option("path", f"{out}/hours"), f"{out}/_checkpoints/hours")
     return f"{out}/hours", f"{out}/late", query
@@ -269,4 +300,5 @@ def stream_hourly_track_plays(spark: SparkSession, base: str, out: str | None =
     clean, _ = ingest(feed_stream(spark, base), f"{out}/ingest")
     hours, _, query = hourly_plays(clean_stream(spark, clean), f"{out}/hourly")
     emitted = spark.read.schema(HOURS_SCHEMA).parquet(hours)
-    return emitted.unionByName(close_open_hours(read_clean(spark, clean), emitted, watermark_of(query)))
+    counted = read_clean(spark, clean).join(behind_watermark(spark, f"{out}/hourly").select("event_id"), "event_id", "left_anti")
+    return emitted.unionByName(close_open_hours(counted, emitted, watermark_of(query)))

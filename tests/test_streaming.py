@@ -112,3 +112,22 @@ def test_an_earlier_arrival_in_a_later_batch_replaces_the_stored_one(spark, tmp_
     found = streaming.read_clean(spark, clean).orderBy("event_id").collect()
     assert [(r["event_id"], r["source"]) for r in found] == [(1, "earliest"), (2, "only"), (3, "late")]
     assert spark.read.parquet(clean).count() == 3  # so that running counts see each event once
+
+
+def test_events_behind_the_watermark_are_in_the_side_table_and_all_others_in_a_count(spark, tmp_path):
+    # Play events made up for the test; each file is a batch, and the third brings two hours that are already closed.
+    def row(event, hour):
+        played = dt.datetime(2026, 6, 1, hour, 30)
+        return event, f"u{event}", "t", played, 10, "app", played
+
+    for i, rows in enumerate([[row(1, 1), row(2, 2)], [row(3, 12)], [row(4, 1), row(5, 3), row(6, 11)], [row(7, 20)]]):
+        spark.createDataFrame(rows, streaming.PLAY_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/feed/{i}.parquet")
+        events = streaming.play_stream(spark, f"{tmp_path}/feed/*.parque[t]")
+        hours, late, query = streaming.hourly_plays(events, f"{tmp_path}/out")
+    behind = streaming.behind_watermark(spark, f"{tmp_path}/out")
+    assert sorted(r.event_id for r in behind.collect()) == [4, 5] and spark.read.parquet(late).isEmpty()
+    emitted = spark.read.schema(streaming.HOURS_SCHEMA).parquet(hours)
+    everything = spark.read.schema(streaming.PLAY_SCHEMA).parquet(f"{tmp_path}/feed/*.parquet")
+    counted = everything.join(behind.select("event_id"), "event_id", "left_anti")
+    got = emitted.unionByName(streaming.close_open_hours(counted, emitted, streaming.watermark_of(query)))
+    assert got.exceptAll(streaming.hourly_counts(counted)).isEmpty() and got.agg(F.sum("plays")).first()[0] == 5
