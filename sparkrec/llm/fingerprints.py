@@ -5,14 +5,17 @@ point on each level. Two fingerprints that differ in r bits have distances that
 a search for r bits needs only the branches within r of its own distance.
 
 Over whole 64-bit fingerprints that bound prunes little: unrelated ones lie at 32 bits, give or take 4, from
-any point. So the forest has a tree for each part of the bits. If two fingerprints differ in d bits, then
-in one of k parts they differ in d // k at most, and that tree finds them with this smaller radius:
-for 3 bits and 4 parts the radius is 0, and no search crosses a boundary.
+any point. So the bits are cut into parts, and the forest has a tree for each choice of some parts. The d bits in
+which two fingerprints differ can't be in all parts alike, so one tree finds them with a smaller radius:
+for 3 bits and trees of 1 of 4, 2 of 5 or 3 of 6 parts it is 0, and no search crosses a boundary. Trees of more parts
+have more branches, and there are more of them: the number of fingerprints decides.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
+import math
 import random
 
 import numpy as np
@@ -26,6 +29,8 @@ from sparkrec.llm.tables import keep, map_texts, read
 
 #: Rows of a branch that are compared in one task; larger branches are split into pairs of blocks.
 BLOCK = 2_048
+#: Most parts of the bits that a tree covers.
+MOST_JOINED = 4
 
 
 def fingerprint(text: str, words: int = 3, seed: int = 42) -> int:
@@ -49,16 +54,31 @@ def fingerprints(df: DataFrame, words: int = 3, id_col: str = "doc_id", text_col
                      id_col, text_col)
 
 
-def deal_to_branches(points: DataFrame, distance: int, trees: int = 4, levels: int = 8, seed: int = 7) -> DataFrame:
+def parts_of_trees(rows: int, distance: int) -> int:
+    """How many parts each tree covers so that ``rows`` fingerprints are copied least; each tree has one copy.
+
+    With ``distance`` parts more than that, some tree has radius 0. Branches of more than ``BLOCK`` rows cost further copies.
+    """
+    def copies(joined: int) -> float:
+        parts = distance + joined
+        return math.comb(parts, joined) * max(1.0, rows / 2 ** (64 * joined // parts) / BLOCK)
+
+    return min(range(1, MOST_JOINED + 1), key=copies)
+
+
+def deal_to_branches(points: DataFrame, distance: int, parts: int = 4, joined: int = 1, levels: int = 10, seed: int = 7) -> DataFrame:
     """One row of ``points`` (with ``fingerprint``) for each tree and branch that a search for it must visit.
 
-    Adds ``tree``, ``branch`` and ``home``, true in the branch that the fingerprint itself lies in.
+    There is a tree for every ``joined`` of the ``parts`` that the bits are cut into. Adds ``tree``, ``branch`` and
+    ``home``, true in the branch that the fingerprint itself lies in.
     """
-    radius, draw, bits = distance // trees, random.Random(seed), np.array_split(np.arange(64), trees)
+    each, more = divmod(distance, parts)  # differing bits spread evenly leave the fewest parts with few
+    radius = each * joined + max(0, joined - (parts - more))
+    draw, pieces = random.Random(seed), np.array_split(np.arange(64), parts)
     ring = 2 * radius + 1  # a search meets two rings at most
     dealt = []
-    for tree, own in enumerate(bits):
-        mask = sum(1 << int(b) for b in own)
+    for tree, own in enumerate(itertools.combinations(pieces, joined)):
+        mask = sum(1 << int(b) for b in np.concatenate(own))
         df = points.withColumns({"tree": F.lit(tree), "branch": F.lit(0).cast("long"), "home": F.lit(True)})
         for _ in range(levels):
             vantage, signed = draw.getrandbits(64) & mask, lambda x: x - (1 << 64) if x >> 63 else x
@@ -99,13 +119,16 @@ def links_within(table: pa.Table, starts: np.ndarray, distance: int) -> dict | N
     return {"a": np.concatenate([x for x, _ in out]), "b": np.concatenate([y for _, y in out])} if out else None
 
 
-def near_duplicate_groups(prints: DataFrame, distance: int = 3, trees: int = 4, id_col: str = "doc_id") -> DataFrame:
+def near_duplicate_groups(prints: DataFrame, distance: int = 3, parts: int | None = None, joined: int | None = None,
+                          id_col: str = "doc_id") -> DataFrame:
     """Add ``component_id``, the smallest id reachable over fingerprints that differ in ``distance`` bits or fewer.
 
-    Equal fingerprints are searched once. The result is exact; no links between all members of a group are made.
+    Equal fingerprints are searched once. The result is exact for any ``parts`` and ``joined`` (see
+    :func:`deal_to_branches`), which follow from the number of fingerprints if not given.
     """
     points = keep(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")), "fingerprints")
-    branches = deal_to_branches(points, distance, trees)
+    joined = joined or (1 if parts else parts_of_trees(points.count(), distance))
+    branches = deal_to_branches(points, distance, parts or distance + joined, joined)
     pairs = block_pairs(branches, ["tree", "branch"], "fingerprint", BLOCK)
     links = map_groups(pairs, ["tree", "branch", "low", "high"], lambda t, s: links_within(t, s, distance), "a long, b long")
     found = connected_components(links)

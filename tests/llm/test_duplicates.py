@@ -29,12 +29,12 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.mark.parametrize("distance,trees,levels", [(3, 4, 8), (5, 4, 3)])
-def test_fingerprint_groups_are_exact(spark, monkeypatch, distance, trees, levels):
+@pytest.mark.parametrize("distance,parts,joined,levels", [(3, 4, 1, 10), (5, 4, 1, 3), (3, 6, 3, 10), (3, 5, 3, 3)])
+def test_fingerprint_groups_are_exact(spark, monkeypatch, distance, parts, joined, levels):
     monkeypatch.setattr(fingerprints, "BLOCK", 50)  # so that groups are split into blocks
-    if levels != 8:
+    if levels != 10:
         deal = fingerprints.deal_to_branches
-        monkeypatch.setattr(fingerprints, "deal_to_branches", lambda p, d, t: deal(p, d, t, levels))
+        monkeypatch.setattr(fingerprints, "deal_to_branches", lambda *args: deal(*args, levels))
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(30)]
     prints = [c ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4))) for c in centres for _ in range(8)]
@@ -42,10 +42,14 @@ def test_fingerprint_groups_are_exact(spark, monkeypatch, distance, trees, level
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     df = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
     near = [(i, j) for i, j in itertools.combinations(range(len(prints)), 2) if (prints[i] ^ prints[j]).bit_count() <= distance]
-    found = fingerprints.near_duplicate_groups(df, distance, trees).collect()
+    found = fingerprints.near_duplicate_groups(df, distance, parts, joined).collect()
     assert {r.doc_id: r.component_id for r in found} == smallest_reachable(range(len(prints)), near)
 
 
+def test_more_fingerprints_are_searched_in_trees_of_more_bits():
+    assert [fingerprints.parts_of_trees(10 ** n, 3) for n in (3, 6, 10, 12)] == [1, 1, 2, 3]
+
+
 def test_fingerprint_of_few_or_no_words():
     assert fingerprints.fingerprint("") == fingerprints.fingerprint(" \n\t") == 0
     assert fingerprints.fingerprint("One Two") == fingerprints.fingerprint("one\ttwo ") != 0
