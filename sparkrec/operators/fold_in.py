@@ -1,7 +1,8 @@
 """Folding listeners into a fitted model: their vectors follow from their counts while the tracks stay as they are.
 
 Each listener's vector solves one regularised least-squares equation. Its sums are taken over sorted rows as
-they stream by, so a listener's history is never held as a whole, and very long histories go to several tasks.
+they stream by, so a listener's history is never held as a whole. The task that has all rows of a listener solves the
+equation at once; only very long histories go to several tasks, which pass on their sums.
 """
 
 from __future__ import annotations
@@ -67,11 +68,9 @@ def fold_in(pairs: DataFrame, items: DataFrame, reg_param: float = 0.1, alpha: f
     checkpoint_root(pairs.sparkSession)
     whole = gram(items)
     side = len(whole)
-    used = pairs.where("count > 0").join(items, "track_id").select("user_id", "track_id", "count", "features").checkpoint()
-    rows = used.count()
-    heavy = used.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") * HEAVY > rows)
-    part = F.when(F.col("n").isNotNull(), F.pmod(F.xxhash64("track_id"), F.lit(PARTS))).otherwise(0)
-    dealt = used.join(F.broadcast(heavy), "user_id", "left").withColumn("part", part)
+    positive = pairs.where("count > 0").select("user_id", "track_id", "count")
+    sizes = positive.groupBy("user_id").agg(F.count("*").alias("n")).checkpoint()
+    heavy = F.broadcast(sizes.where(F.col("n") * HEAVY > (sizes.agg(F.sum("n")).first()[0] or 0)).select("user_id"))
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         counts = np.asarray(batch.column(1), float)[:, None] * alpha
@@ -83,9 +82,12 @@ def fold_in(pairs: DataFrame, items: DataFrame, reg_param: float = 0.1, alpha: f
         squares, right, n = total[:side * side].reshape(side, side), total[side * side:-1], total[-1]
         return np.linalg.solve(whole + squares + reg_param * n * np.eye(side), right)
 
-    def partial(batches):
-        small = (batch.slice(at, 1_000) for batch in batches for at in range(0, batch.num_rows, 1_000))
-        return _sums_by_user(small, products, lambda x: x, ["user_id", "sums"])
+    def summed(result, name):
+        def run(batches):
+            small = (batch.slice(at, 1_000) for batch in batches for at in range(0, batch.num_rows, 1_000))
+            return _sums_by_user(small, products, result, ["user_id", name])
+
+        return run
 
     def final(batches):
         def sums(batch):
@@ -93,6 +95,13 @@ def fold_in(pairs: DataFrame, items: DataFrame, reg_param: float = 0.1, alpha: f
 
         return _sums_by_user(batches, sums, solve, ["user_id", "features"])
 
-    sums = dealt.repartition("user_id", "part").sortWithinPartitions("user_id").select("user_id", "count", "features").mapInArrow(
-        partial, "user_id string, sums array<double>")
-    return sums.repartition("user_id").sortWithinPartitions("user_id").mapInArrow(final, "user_id string, features array<double>")
+    def dealt(listeners: str, *keys):
+        """Rows of the heavy listeners (``left_semi``) or of all others (``left_anti``), sorted within each task."""
+        rows = positive.join(heavy, "user_id", listeners).join(items.select("track_id", "features"), "track_id")
+        return rows.repartition("user_id", *keys).sortWithinPartitions("user_id").select("user_id", "count", "features")
+
+    schema = "user_id string, features array<double>"
+    light = dealt("left_anti").mapInArrow(summed(solve, "features"), schema)
+    sums = dealt("left_semi", F.pmod(F.xxhash64("track_id"), F.lit(PARTS))).mapInArrow(
+        summed(lambda total: total, "sums"), "user_id string, sums array<double>")
+    return light.union(sums.repartition("user_id").sortWithinPartitions("user_id").mapInArrow(final, schema))

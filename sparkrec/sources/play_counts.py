@@ -54,7 +54,7 @@ class PlayCounts:
     def merge(self, feed: DataFrame) -> DataFrame:
         """Add a play for each usable event that no earlier merge took in, and return the new counts."""
         known = self.spark.read.parquet(*[f"{folder}/events" for folder in self._folders()])
-        events = plays.clean_events(feed).join(known, "event_id", "left_anti").checkpoint()  # feeds both tables
+        events = plays.clean_events(feed, ("event_id", "user_id", "track_id")).join(known, "event_id", "left_anti").checkpoint()  # feeds both tables
         new = events.groupBy("user_id", "track_id").agg(F.count("*").alias("plays"))
         total = F.coalesce("count", F.lit(0)) + F.coalesce("plays", F.lit(0))
         self._add(self.counts().join(new, ["user_id", "track_id"], "full_outer").withColumn("count", total.cast("bigint")), events)

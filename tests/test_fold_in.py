@@ -33,6 +33,24 @@ def test_vectors_solve_the_equation(spark, monkeypatch):
     assert all(np.allclose(found[u], x) for u, x in expected.items())
 
 
+def test_only_long_histories_pass_on_their_sums(spark, monkeypatch):
+    monkeypatch.setattr(module, "HEAVY", 3)
+    rows = [(f"u{u}", f"t{t}", 1) for u in range(40) for t in range(3)] + [("heavy", f"t{t}", 1) for t in range(100)]
+    items = spark.createDataFrame([(f"t{t}", [1.0, float(t % 5)]) for t in range(100)], "track_id string, features array<float>")
+    passed = spark.sparkContext.accumulator(0)
+    whole = module._sums_by_user
+
+    def counted(batches, row_sums, result, names):
+        for batch in whole(batches, row_sums, result, names):
+            if names[1] == "sums":
+                passed.add(len(set(batch.column(0).to_pylist()) - {"heavy"}))
+            yield batch
+
+    monkeypatch.setattr(module, "_sums_by_user", counted)
+    assert module.fold_in(spark.createDataFrame(rows, "user_id string, track_id string, count long"), items).count() == 41
+    assert passed.value == 0
+
+
 def test_refreshed_model_covers_old_and_new_listeners(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     users = feed.refresh_user_vectors(spark, base, str(tmp_path / "model"))
