@@ -41,7 +41,7 @@ def cold_start_quality(known: DataFrame, vectors: DataFrame, test: DataFrame, us
     relevant = metrics.relevant_pairs(test).join(users.select("user_id"), "user_id", "left_semi").checkpoint()
 
     def test_map(tracks: DataFrame) -> float:
-        ranked = recommend_vectors(relevant, users, tracks, k)
+        ranked = recommend_vectors(relevant, users, tracks, k, relevant)
         return metrics.map_value(metrics.average_precision_long(ranked, relevant))
 
     replaced = vectors.join(estimated.select("track_id"), "track_id", "left_anti").unionByName(estimated)

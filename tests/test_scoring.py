@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrec.operators import cells
+from sparkrec.operators import cells, scoring
 from sparkrec.operators.scoring import blocked_top_k
 from sparkrec.plans import retrieval
 
@@ -97,6 +97,21 @@ def test_excluded_items_leave_before_the_cut(spark, vectors, item_block_bytes):
     assert found == {name: [t for t in full if t not in out.get(name, ())][:20] for name, full in everything.items()}
 
 
+@pytest.mark.parametrize("shared", [True, False])
+def test_wanted_pairs_keep_their_places(spark, vectors, shared, monkeypatch):
+    if not shared:  # a checkpoint folder that the machines do not mount
+        monkeypatch.setattr(scoring, "mounted", lambda *_: None)
+    users, items = vectors
+    u, i = frames(spark, users, items)
+    draw = np.random.default_rng(4)
+    wanted = {(name, items[x][0]) for name, _ in users[::2] for x in draw.integers(0, len(items), 40)}
+    pairs = spark.createDataFrame([*wanted, ("unknown", "t0001"), ("u001", "unknown")], "user_id string, track_id string")
+    found = blocked_top_k(u, i, 50, only=pairs.union(pairs), item_block_bytes=2000)
+    want = {(name, at, t) for name, top in brute(users, items, 50).items() for at, t in enumerate(top, 1) if (name, t) in wanted}
+    assert sorted((r["user_id"], r["pos"], r["track_id"]) for r in found.collect()) == sorted(want)
+    assert ranked(blocked_top_k(u, i, 20, item_block_bytes=2000, broadcast_bytes=0)) == brute(users, items, 20)
+
+
 def test_sweep_laws(spark, data_root):
     rows = retrieval.ann_sweep(spark, f"{data_root}/sf0.01", grid=((8, (2, 4, 8)),), k=50).collect()
     exact = [r for r in rows if r["n_cells"] == 1][0]
