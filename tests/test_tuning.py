@@ -1,12 +1,15 @@
 import datetime as dt
 import math
+import pathlib
 
 from pyspark.sql import functions as F
 
-from sparkrec.operators import trials
+from sparkrec.operators import factorization, trials
 from sparkrec.plans import tuning
 from sparkrec.plans.trial_log import upsert_log
+from sparkrec.session import checkpoint_root
 from sparkrec.sources.models import FactorModel
+from sparkrec.sources.tables import Tables
 
 
 def test_grid_order_and_size():
@@ -120,3 +123,28 @@ def test_log_uniform_regularisation_draws():
     regs = [c.reg_param for c in cands]
     assert all(1e-4 <= r < 7.0 for r in regs)
     assert min(regs) < 1e-3 and max(regs) > 1.0
+
+
+def listening(spark, tmp_path):
+    """Listening rows made up for the tests."""
+    rows = [(f"u{u}", 1 + j % 3, f"t{(u % 5) * 6 + j}") for u in range(60) for j in range(6)]
+    for name, part in (("train", rows), ("validation", rows[::6])):
+        spark.createDataFrame(part, "user_id string, count int, track_id string").write.parquet(f"{tmp_path}/listens_{name}.parquet")
+    return str(tmp_path)
+
+
+def test_a_search_leaves_no_factors_of_its_trials(spark, tmp_path):
+    work = pathlib.Path(checkpoint_root(spark).removeprefix("file:")) / "sparkrec-work"
+    before = set(work.glob("*"))
+    tuning.search(spark, listening(spark, tmp_path), [tuning.Candidate(2, 0.1, 1.0, 1), tuning.Candidate(3, 0.1, 1.0, 1)],
+                  str(tmp_path / "search"), k=10)
+    assert set(work.glob("*")) == before
+
+
+def test_large_fits_run_two_at_once(spark, tmp_path, monkeypatch):
+    tables = Tables(spark, listening(spark, tmp_path))
+    data = tuning.TuningData(tables.train(), tables.validation())
+    assert data.fits_at_once(6) == 6
+    monkeypatch.setattr(factorization, "BLOCK_RATINGS", 1)
+    assert (data.fits_at_once(6), data.fits_at_once(1)) == (2, 1)
+    data.release()
