@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import pathlib
+import threading
 
 from pyspark.sql import functions as F
 
@@ -148,3 +149,18 @@ def test_large_fits_run_two_at_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(factorization, "BLOCK_RATINGS", 1)
     assert (data.fits_at_once(6), data.fits_at_once(1)) == (2, 1)
     data.release()
+
+
+def test_interrupted_runs_go_on_side_by_side(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # breaks unless two runs are under way together
+
+    def finish(spark, data, rows, *_):
+        both.wait()
+        return spark.createDataFrame([(r["trial"], *(r[c] for c in tuning.LOGGED[:-2]), 0.1, 1.0, 2) for r in rows], tuning.TRIAL_SCHEMA)
+
+    monkeypatch.setattr(tuning, "finish_run", finish)
+    log = spark.createDataFrame([(name, 0, "raw", 2, 0.1, 1.0, 2, None, None, dt.datetime(2026, 1, 1)) for name in ("a", "b")],
+                                "run_name string, trial int, variant string, rank int, reg_param double, alpha double, "
+                                "max_iter int, map double, seconds double, finished_at timestamp")
+    done = tuning.resume_search(spark, listening(spark, tmp_path), log, str(tmp_path / "work")).collect()
+    assert sorted((r["run_name"], r["session"]) for r in done) == [("a", 2), ("b", 2)]
