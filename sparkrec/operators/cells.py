@@ -120,12 +120,14 @@ def probe_cells(aug_queries: DataFrame, index: CellIndex, n_probe: int, query: s
 
 
 def search(aug_queries: DataFrame, aug_items: DataFrame, index: CellIndex, k: int, n_probe: int,
-           query: str = "user_id", item: str = "track_id") -> DataFrame:
+           query: str = "user_id", item: str = "track_id", **options) -> DataFrame:
     """``query, pos, item, score, distance``: top ``k`` by dot product within the probed cells.
 
+    Further ``options`` go to :func:`~sparkrec.operators.scoring.blocked_top_k`.
+
     Each query searches its ``n_probe`` closest cells, whatever their size.
     """
     probed = probe_cells(aug_queries, index, n_probe, query)
     celled = aug_items.join(index.cells, on=item)
     return blocked_top_k(probed, celled, k, query_id=query, item_id=item, query_cell="cell",
-                         item_cell="cell", with_distance=True)
+                         item_cell="cell", with_distance=True, **options)

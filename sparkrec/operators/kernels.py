@@ -244,8 +244,11 @@ def _is_wanted(rows: np.ndarray, ids: pa.Array, wanted: pa.Array) -> np.ndarray:
     return np.isin(keys, given)
 
 
-def stored_search(folder: str, k: int, with_distance: bool, block_bytes: int):
-    """Ranks the items stored in ``folder`` for each query; a task holds one block of them at a time."""
+def stored_search(folder: str, k: int, with_distance: bool, block_bytes: int, lists: bool = False):
+    """Ranks the items stored in ``folder`` for each query; a task holds one block of them at a time.
+
+    With ``lists`` it gives one row for each query with the ids of its items in order.
+    """
     def search(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, HELD_QUERIES):
@@ -254,6 +257,11 @@ def stored_search(folder: str, k: int, with_distance: bool, block_bytes: int):
                 if "_r" in queries.schema.names:
                     some = np.flatnonzero(_is_wanted(rows, ids, queries.column("_r")))
                     rows, position, ids, dots, norms = rows[some], position[some], ids.take(pa.array(some)), dots[some], norms[some]
+                if lists:
+                    ends = np.searchsorted(rows, np.arange(queries.num_rows + 1)).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([queries.column("_qid"), pa.ListArray.from_arrays(pa.array(ends), ids)],
+                                                     names=["_qid", "_iids"])
+                    continue
                 distance = np.full(len(rows), np.nan)
                 if with_distance:
                     size = np.linalg.norm(_matrix(queries.column("_f")), axis=1)[rows] * norms

@@ -62,7 +62,8 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
                   exclude: DataFrame | None = None, only: DataFrame | None = None,
                   with_distance: bool = False, item_block_bytes: int = ITEM_BLOCK_BYTES,
                   query_block_rows: int = QUERY_BLOCK_ROWS,
-                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, folder: str | None = None) -> DataFrame:
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, folder: str | None = None,
+                  lists: bool = False) -> DataFrame:
     """Top ``k`` items per query by dot product, searched only within matching cells.
 
     ``queries``: ``query_id``, ``features`` and optionally ``query_cell`` (a query
@@ -72,6 +73,7 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     ``item_id`` of pairs that are left out before the cut to ``k``. ``only``: such
     pairs to which the result is reduced after the cut, with the positions they have in the whole lists.
     ``folder``: a new folder for the stored items, for callers that delete it once they have used the result.
+    ``lists``: return one row per query instead, ``query_id`` and the ids of its items in order as ``tracks``.
 
     Returns ``query_id, pos int, item_id, score double`` and, with
     ``with_distance``, ``distance double`` (1 - cosine similarity). Ids are
@@ -84,6 +86,11 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
     # The queries feed both the per-cell statistics and the blocks; a checkpoint in the
     # shared folder computes them once (a join or a probing step upstream is not re-run).
     checkpoint_root(spark)
+    if lists and mounted(spark, checkpoint_root(spark)) is None:
+        ranked = blocked_top_k(queries, items, k, query_id=query_id, item_id=item_id, query_cell=query_cell,
+                               item_cell=item_cell, exclude=exclude, only=only, item_block_bytes=item_block_bytes,
+                               query_block_rows=query_block_rows, broadcast_bytes=broadcast_bytes)
+        return pack_ranked(ranked, query_id, item_id)
     q = queries.select(F.col(query_id).cast("string").alias("_qid"), F.col("features").alias("_f"),
                        (F.col(query_cell) if query_cell else F.lit(0)).cast("int").alias("_cell"))
     query = ["_qid AS id", "_f AS f"]
@@ -106,7 +113,9 @@ def blocked_top_k(queries: DataFrame, items: DataFrame, k: int, *, query_id: str
             q, i = q.drop("_cell"), i.drop("_cell")
         if only is not None:
             q = q.join(_listed(only, query_id, item_id, "_r"), "_qid")
-        return _search_stored(q.checkpoint(), i, folder, k, with_distance, item_block_bytes).select(*result_cols)
+        if lists:
+            result_cols = [F.col("_qid").alias(query_id), F.col("_iids").alias("tracks")]
+        return _search_stored(q.checkpoint(), i, folder, k, with_distance, item_block_bytes, lists).select(*result_cols)
     q = q.checkpoint()
 
     # One row per cell: bounded by the index setting, so it may go to the driver.
@@ -192,7 +201,7 @@ def _reduced(ranked: DataFrame, only: DataFrame | None, query_id: str, item_id:
 
 
 def _search_stored(queries: DataFrame, items: DataFrame, folder: str, k: int, with_distance: bool,
-                   block_bytes: int) -> DataFrame:
+                   block_bytes: int, lists: bool) -> DataFrame:
     """Store the items by ascending id in ``folder``, where the tasks that share the queries read them."""
     stored = items.repartitionByRange("_iid").sortWithinPartitions("_iid")
     stored.write.options(compression="none", **{"parquet.enable.dictionary": "false", "parquet.block.size": 16 << 20}).parquet(
@@ -200,7 +209,8 @@ def _search_stored(queries: DataFrame, items: DataFrame, folder: str, k: int, wi
     rows, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, math.ceil(rows / HELD_QUERIES), min(cores, math.ceil(rows / MIN_QUERY_BLOCK_ROWS)))
     spread = queries.repartition(min(tasks, MAX_TASKS), "_qid")
-    return spread.mapInArrow(stored_search(folder, int(k), with_distance, block_bytes), PARTIAL_SCHEMA)
+    return spread.mapInArrow(stored_search(folder, int(k), with_distance, block_bytes, lists),
+                             "_qid string, _iids array<string>" if lists else PARTIAL_SCHEMA)
 
 
 def pack_ranked(ranked: DataFrame, query_id: str = "user_id", item_id: str = "track_id",

@@ -8,15 +8,17 @@ blocked scorer; approximate search uses the cell index.
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrec.functions.vectors import squared_norm
 from sparkrec.operators import cells, metrics
+from sparkrec.operators.dictionary import ids_dictionary
 from sparkrec.operators.scoring import blocked_top_k, pack_ranked
 from sparkrec.plans.reports import most_popular
-from sparkrec.session import checkpoint_root, new_work_dir
+from sparkrec.session import checkpoint_root, new_work_dir, scratch_dir
 from sparkrec.sources.models import FactorModel
 from sparkrec.sources.tables import Tables
 
@@ -196,6 +198,14 @@ def recall(approx: DataFrame, exact: DataFrame) -> DataFrame:
     return per_query.agg(F.coalesce(F.avg("_r"), F.lit(1.0)).alias("recall"))
 
 
+def list_recall(approx: DataFrame, exact: DataFrame) -> float:
+    """As :func:`recall`, for whole lists (``user_id, tracks``), which are joined without a row for each track."""
+    both = exact.where(F.size("tracks") > 0).join(approx.withColumnRenamed("tracks", "_found"), "user_id", "left")
+    found = F.coalesce("_found", F.array().cast("array<int>"))
+    share = F.size(F.array_intersect("tracks", found)) / F.size("tracks")
+    return float(both.agg(F.coalesce(F.avg(share), F.lit(1.0))).first()[0])
+
+
 DEFAULT_SWEEP = ((8, (1, 2, 4, 8)), (16, (2, 4, 8, 12, 16)))
 
 
@@ -212,24 +222,40 @@ def ann_sweep(spark: SparkSession, base: str, grid=DEFAULT_SWEEP, k: int = TOP_K
     aug = cells.augment_items(t.track_vectors()).checkpoint()
     users = t.user_vectors()
     queries = cells.augment_queries(known_users(t.test(), users)).checkpoint()
+    # Lists hold a short number for each track. Numbers ascend with the ids and have one length, so ties keep their order.
+    numbers = ids_dictionary(aug, "track_id").select("track_id", F.lpad(F.col("idx").cast("string"), 10, "0").alias("_n")).checkpoint()
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.join(numbers, "track_id").withColumn("track_id", F.col("_n")).drop("_n")
+
+    items = numbered(aug).checkpoint()
     relevant = test_truth(t.test(), users, t.track_vectors()).join(queries.select("user_id"), "user_id", "left_semi")
-    started = time.perf_counter()
-    blocked_top_k(queries, aug, k).write.parquet(f"{work}/exact")
-    exact_seconds = time.perf_counter() - started
-    exact = spark.read.parquet(f"{work}/exact")
-    rows = [(1, 1, 0.0, exact_seconds, 1.0, metrics.map_value(metrics.average_precision_long(exact, relevant)))]
+    relevant = numbered(relevant).select("user_id", F.col("track_id").cast("int").alias("track")).checkpoint()
+    truth = relevant.groupBy("user_id").agg(F.collect_list("track").alias("truth")).checkpoint()
+
+    def timed(name: str, search) -> tuple[DataFrame, float]:
+        """The ranked list of each listener as stored, and the seconds that the search took."""
+        started = time.perf_counter()
+        with scratch_dir(spark, "items") as stored:
+            found = search(folder=stored, lists=True)
+            found.select("user_id", F.col("tracks").cast("array<int>")).write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}"), time.perf_counter() - started
+
+    def list_map(lists: DataFrame) -> float:
+        places = F.transform("truth", lambda track: F.array_position("tracks", track))
+        hits = lists.join(truth, "user_id").select("user_id", F.explode(places).alias("pos")).where("pos > 0")
+        return metrics.map_value(metrics.average_precision_from_hits(hits, relevant))
+
+    exact, exact_seconds = timed("exact", partial(blocked_top_k, queries, items, k))
+    rows = [(1, 1, 0.0, exact_seconds, 1.0, list_map(exact))]
     for n_cells, probes in grid:
         started = time.perf_counter()
         index, _ = cells.load_or_build_index(aug, n_cells, f"{work}/index", seed)
         build_seconds = time.perf_counter() - started
+        index = cells.CellIndex(index.centroids, numbered(index.cells))
         for n_probe in probes:
-            started = time.perf_counter()
-            cells.search(queries, aug, index, k, n_probe).write.parquet(f"{work}/search-{n_cells}-{n_probe}")
-            search_seconds = time.perf_counter() - started
-            approx = spark.read.parquet(f"{work}/search-{n_cells}-{n_probe}")
-            r = recall(approx, exact).first()["recall"]
-            m = metrics.map_value(metrics.average_precision_long(approx, relevant))
-            rows.append((int(n_cells), int(n_probe), build_seconds, search_seconds, float(r), m))
+            approx, search_seconds = timed(f"search-{n_cells}-{n_probe}", partial(cells.search, queries, items, index, k, n_probe))
+            rows.append((int(n_cells), int(n_probe), build_seconds, search_seconds, list_recall(approx, exact), list_map(approx)))
     return spark.createDataFrame(rows, "n_cells int, n_probe int, build_seconds double, search_seconds double, "
                                        "recall double, map double")
 

@@ -23,3 +23,18 @@ def test_feed_of_many_parts_is_read_whole(spark, data_root, tmp_path):
         query.queryName(table).outputMode("complete").trigger(availableNow=True).start().awaitTermination()
         read.append(spark.table(table).first()["n"])
     assert read == [feed.count()] * 2
+
+
+def test_a_sweep_stores_one_row_for_each_listener(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    rows = retrieval.ann_sweep(spark, folder, grid=((2, (1, 2)),), k=20, folder=str(tmp_path)).collect()
+    exact = spark.read.parquet(f"{tmp_path}/exact")
+    assert exact.count() == retrieval.exact_top_k(spark, folder).select("user_id").distinct().count()
+    assert {len(set(row["tracks"])) for row in exact.collect()} == {20}
+    assert rows[1]["recall"] <= rows[2]["recall"] == 1.0 and rows[0]["map"] == rows[2]["map"]
+
+
+def test_lists_without_any_found_track_count_in_the_recall(spark):
+    exact = spark.createDataFrame([("a", [1, 2, 3, 4]), ("b", [1, 2]), ("c", [5])], "user_id string, tracks array<int>")
+    found = spark.createDataFrame([("a", [4, 1, 9]), ("b", [])], "user_id string, tracks array<int>")
+    assert retrieval.list_recall(found, exact) == 0.5 / 3
