@@ -120,3 +120,12 @@ def test_sweep_laws(spark, data_root):
     assert all(0.0 <= r["recall"] <= 1.0 for r in sweep)
     assert [r["recall"] for r in sweep] == sorted(r["recall"] for r in sweep)
     assert sweep[-1]["recall"] == 1.0 and sweep[-1]["map"] == pytest.approx(exact["map"], abs=1e-9)
+
+
+@pytest.mark.parametrize("shared", [True, False])
+def test_lists_hold_the_ranked_items_of_each_query(spark, vectors, shared, monkeypatch):
+    if not shared:
+        monkeypatch.setattr(scoring, "mounted", lambda *_: None)
+    users, items = vectors
+    found = blocked_top_k(*frames(spark, users, items), 20, lists=True, item_block_bytes=2000).collect()
+    assert {r["user_id"]: r["tracks"] for r in found} == brute(users, items, 20)
